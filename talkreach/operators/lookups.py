@@ -1,0 +1,40 @@
+"""Joins against lookup tables (ZIP directory, crosswalk, county codes).
+
+Lookups are broadcast only after their row count is checked against a bound;
+a larger lookup falls back to a shuffle join, where adaptive execution splits
+skewed keys.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from talkreach.settings import BROADCAST_ROW_LIMIT
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    a lookup turns out to be large.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
+
+
+def left_lookup(left: DataFrame, right: DataFrame, pairs: dict, null_safe: bool = False,
+                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Left join on ``{left_col: right_col}`` pairs, keeping left rows without a
+    match; right key columns are dropped from the result."""
+    right = bounded_broadcast(right, max_rows)
+    conds = []
+    for lcol, rcol in pairs.items():
+        lc, rc = left[lcol], right[rcol]
+        conds.append(lc.eqNullSafe(rc) if null_safe else lc == rc)
+    cond = conds[0]
+    for c in conds[1:]:
+        cond = cond & c
+    joined = left.join(right, cond, "left")
+    keep = [left[c] for c in left.columns] + [
+        right[c] for c in right.columns if c not in pairs.values() and c not in left.columns
+    ]
+    return joined.select(*keep)
