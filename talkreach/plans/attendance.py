@@ -16,9 +16,13 @@ from talkreach.plans.registrations import clean_registrations, domestic_clean
 from talkreach.settings import HOME_COUNTRY
 from talkreach.sources.shared import output_dir
 from talkreach.sources.sinks import write_csv_report
+from talkreach.plans.sql_fragments import CLEAN as _CLEAN
+from talkreach.plans.sql_fragments import CURRENT as _CURRENT
 from talkreach.sources.tables import Tables
 
-ATTENDANCE_ORDER = [F.asc_nulls_last("county"), F.asc_nulls_last("state"), F.asc_nulls_last("date")]
+def attendance_order() -> list:
+    """Report order: county, state, date ascending, nulls last."""
+    return [F.asc_nulls_last("county"), F.asc_nulls_last("state"), F.asc_nulls_last("date")]
 
 
 def _strict_int(total, rows, known):
@@ -115,8 +119,8 @@ def _attendance(spark: SparkSession, tables: str) -> DataFrame:
 def run_attendance_by_county_event(spark: SparkSession, tables: str,
                                    out: str | None = None) -> DataFrame:
     result = _attendance(spark, tables)
-    write_csv_report(result, output_dir(spark, "attendance_by_county_event", out), ATTENDANCE_ORDER)
-    return result.orderBy(*ATTENDANCE_ORDER)
+    write_csv_report(result, output_dir(spark, "attendance_by_county_event", out), attendance_order())
+    return result.orderBy(*attendance_order())
 
 
 def run_attendance_by_state_event(spark: SparkSession, tables: str) -> DataFrame:
@@ -129,3 +133,34 @@ def run_county_attendance_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_zip_county_fanout(spark: SparkSession, tables: str) -> DataFrame:
     return zip_county_fanout(Tables(spark, tables).zip_county)
+
+
+# Reference SQL (DuckDB) for the tests: the same rules stated independently.
+_ATTENDANCE = f"""{_CURRENT}, {_CLEAN},
+dom AS (SELECT *, substr(zip, 1, 5) AS zip5 FROM clean
+  WHERE country = 'United States' AND (city IS NOT NULL OR zip IS NOT NULL)),
+att AS (
+  SELECT coalesce(x.state, 'NA') || coalesce(x.county, 'NA') AS id, f.county, f.state, d.event,
+    d.event_date AS date, count(*) AS households,
+    CASE WHEN count(d.participants) = count(*) AND sum(d.participants) BETWEEN -2147483648 AND 2147483647
+      THEN CAST(sum(d.participants) AS INTEGER) END AS participants
+  FROM dom d LEFT JOIN zip_county x ON x.zcta5 = d.zip5
+  LEFT JOIN county_fips f ON f.state_code = x.state AND f.county_code = x.county
+  GROUP BY ALL)"""
+
+ATTENDANCE_BY_COUNTY_EVENT_SQL = f"WITH {_ATTENDANCE} SELECT * FROM att"
+
+ATTENDANCE_BY_STATE_EVENT_SQL = f"""WITH {_ATTENDANCE}
+SELECT state, event, date, CAST(sum(households) AS BIGINT) AS households,
+  CASE WHEN count(participants) = count(*) AND sum(participants) BETWEEN -2147483648 AND 2147483647
+    THEN CAST(sum(participants) AS INTEGER) END AS participants
+FROM att GROUP BY ALL"""
+
+COUNTY_ATTENDANCE_TOTALS_SQL = f"""WITH {_ATTENDANCE}
+SELECT id, county, state, count(DISTINCT (event, date)) AS events, CAST(sum(households) AS BIGINT) AS households,
+  CASE WHEN count(participants) = count(*) AND sum(participants) BETWEEN -2147483648 AND 2147483647
+    THEN CAST(sum(participants) AS INTEGER) END AS participants
+FROM att GROUP BY ALL"""
+
+ZIP_COUNTY_FANOUT_SQL = """SELECT zcta5, count(DISTINCT geoid) AS counties, list(DISTINCT geoid ORDER BY geoid) AS geoids
+FROM zip_county GROUP BY zcta5 HAVING count(DISTINCT geoid) >= 2"""

@@ -24,6 +24,9 @@ from talkreach.plans.viewing import talks_since
 from talkreach.settings import DONATION_SPREAD_LIMITS, DONATION_TOTAL_LIMITS, METRICS_CUTOFF
 from talkreach.sources.shared import output_dir
 from talkreach.sources.sinks import write_report
+from talkreach.plans.sql_fragments import CURRENT as _CURRENT
+from talkreach.plans.sql_fragments import iso_date as _iso
+from talkreach.plans.sql_fragments import plain_decimal as _plain
 from talkreach.sources.tables import Tables
 
 MONEY = "decimal(18,2)"
@@ -233,3 +236,70 @@ def run_approx_donation_median(spark: SparkSession, tables: str) -> DataFrame:
 def run_donor_registrant_overlap(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
     return donor_registrant_overlap(t.donations, t.registrations)
+
+
+# Reference SQL (DuckDB) for the tests: the same rules stated independently.
+_CALENDAR = """cal AS (
+  SELECT DISTINCT CAST(timezone('UTC', event_date) AS DATE) AS date, event_name AS name
+  FROM viewing_metrics WHERE CAST(timezone('UTC', event_date) AS DATE) >= DATE '2020-04-01')"""
+
+_TOTALS = """tot AS (
+  SELECT CAST(timezone('UTC', event_date) AS DATE) AS gift_date,
+    CAST(coalesce(sum(donation_amount), 0) AS DECIMAL(18,2)) AS donations
+  FROM donations GROUP BY 1)"""
+
+DONATION_TOTALS_SQL = f"""WITH {_CALENDAR}, {_TOTALS}
+SELECT c.date, c.name, t.donations,
+  CASE WHEN t.donations BETWEEN 0 AND 3000 THEN t.donations END AS plotted,
+  c.name || chr(10) || strftime(c.date, '%Y-%m-%d') || chr(10) || 'Amount: ' || coalesce({_plain('t.donations')}, 'NA') AS label
+FROM cal c LEFT JOIN tot t ON t.gift_date = c.date"""
+
+DONATION_DISTRIBUTION_SQL = """WITH """ + _CALENDAR + """,
+st AS (
+  SELECT CAST(timezone('UTC', event_date) AS DATE) AS gift_date,
+    CASE WHEN count(donation_amount) > 0 THEN min(CAST(donation_amount AS DOUBLE)) ELSE 'inf'::DOUBLE END AS min,
+    median(CAST(donation_amount AS DOUBLE)) AS median,
+    CASE WHEN count(donation_amount) > 0 THEN max(CAST(donation_amount AS DOUBLE)) ELSE '-inf'::DOUBLE END AS max
+  FROM donations GROUP BY 1)
+SELECT c.date, c.name, s.min, s.median, s.max,
+  CASE WHEN s.min BETWEEN 0 AND 1050 THEN s.min END AS plotted_min,
+  CASE WHEN s.median BETWEEN 0 AND 1050 THEN s.median END AS plotted_median,
+  CASE WHEN s.max BETWEEN 0 AND 1050 THEN s.max END AS plotted_max
+FROM cal c LEFT JOIN st s ON s.gift_date = c.date"""
+
+DONATIONS_PER_VIEW_SQL = f"""WITH {_TOTALS},
+v AS (SELECT date, name, CAST(sum(coalesce(zoom_unique_viewers, 0) + coalesce(youtube_views, 0)
+    + coalesce(facebook_views, 0)) AS BIGINT) AS views
+  FROM (SELECT DISTINCT CAST(timezone('UTC', event_date) AS DATE) AS date, event_name AS name,
+    zoom_unique_viewers, youtube_views, facebook_views, registered, event_date FROM viewing_metrics)
+  WHERE date >= DATE '2020-04-01' GROUP BY ALL)
+SELECT v.date, v.name, t.donations, v.views,
+  CASE WHEN t.donations IS NOT NULL AND v.views <> 0 THEN CAST(t.donations AS DOUBLE) / v.views END AS donations_per_view
+FROM v LEFT JOIN tot t ON t.gift_date = v.date"""
+
+_GIFTS = "gifts AS (SELECT * FROM donations QUALIFY row_number() OVER (PARTITION BY gift_id) = 1)"
+
+DEDUPE_GIFT_LINES_SQL = f"WITH {_GIFTS} SELECT * FROM gifts"
+
+DONATIONS_BY_PAYMENT_METHOD_SQL = f"""WITH {_GIFTS}
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', received_at) AS DATE)) AS DATE) AS month, payment_method,
+  count(*) AS gifts, CAST(coalesce(sum(donation_amount), 0) AS DECIMAL(18,2)) AS amount,
+  count(*) FILTER (WHERE donation_amount < 0) AS refunds
+FROM gifts GROUP BY ALL"""
+
+GIFT_RECEIPT_LAG_SQL = f"""WITH {_GIFTS}, lags AS (
+  SELECT CAST(timezone('UTC', event_date) AS DATE) AS gift_date,
+    CAST(timezone('UTC', received_at) AS DATE) - CAST(timezone('UTC', event_date) AS DATE) AS lag_days
+  FROM gifts WHERE event_date IS NOT NULL)
+SELECT gift_date, count(*) AS gifts, CAST(median(lag_days) AS DOUBLE) AS median_lag_days,
+  CAST(max(lag_days) AS BIGINT) AS max_lag_days FROM lags GROUP BY gift_date"""
+
+DONOR_REGISTRANT_OVERLAP_SQL = f"""WITH {_GIFTS}, {_CURRENT},
+att AS (SELECT DISTINCT constituent_id, {_iso('event_start_date')} AS d FROM cur WHERE constituent_id IS NOT NULL),
+g AS (SELECT constituent_id, CAST(timezone('UTC', event_date) AS DATE) AS gift_date, donation_amount
+  FROM gifts WHERE event_date IS NOT NULL),
+flagged AS (SELECT g.*, EXISTS (SELECT 1 FROM att a WHERE a.constituent_id = g.constituent_id AND a.d = g.gift_date) AS reg FROM g)
+SELECT gift_date, count(*) AS gifts, count(*) FILTER (WHERE reg) AS registrant_gifts,
+  CAST(coalesce(sum(donation_amount), 0) AS DECIMAL(18,2)) AS amount,
+  CAST(coalesce(sum(donation_amount) FILTER (WHERE reg), 0) AS DECIMAL(18,2)) AS registrant_amount
+FROM flagged GROUP BY gift_date"""

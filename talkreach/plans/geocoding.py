@@ -15,6 +15,7 @@ from talkreach.operators.aggregates import count_if
 from talkreach.operators.versions import current_registrations
 from talkreach.sources.shared import output_dir
 from talkreach.sources.sinks import write_geojson_lines
+from talkreach.plans.sql_fragments import CURRENT as _CURRENT
 from talkreach.sources.tables import Tables
 
 ADDRESS = ("address_line1", "address_city", "address_state", "address_zip", "address_country")
@@ -64,3 +65,21 @@ def run_participant_points(spark: SparkSession, tables: str, out: str | None = N
 def run_geocode_coverage(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
     return geocode_coverage(t.registrations, t.address_points)
+
+
+# Reference SQL (DuckDB) for the tests: the same rules stated independently.
+_ADDRESSES = f"""{_CURRENT}, addr AS (
+  SELECT *, regexp_replace(coalesce(address_line1, 'NA') || ', ' || coalesce(address_city, 'NA') || ', '
+    || coalesce(address_state, 'NA') || ', ' || coalesce(address_zip, 'NA'), '#', '') AS address_key
+  FROM (SELECT DISTINCT address_line1, address_city, address_state, address_zip, address_country FROM cur))"""
+
+PARTICIPANT_POINTS_SQL = f"""WITH {_ADDRESSES}
+SELECT a.address_key, CASE WHEN p.lon IS NOT NULL AND p.lat IS NOT NULL
+  THEN {{'x': p.lon, 'y': p.lat}} END AS geometry
+FROM addr a LEFT JOIN address_points p ON p.address_key = a.address_key"""
+
+GEOCODE_COVERAGE_SQL = f"""WITH {_ADDRESSES}, k AS (
+  SELECT address_key, bool_or(lon IS NOT NULL AND lat IS NOT NULL) AS located FROM address_points GROUP BY 1)
+SELECT address_country, count(*) AS addresses, count(*) FILTER (WHERE k.located) AS located,
+  count(*) FILTER (WHERE k.address_key IS NULL) AS unmatched
+FROM addr a LEFT JOIN k USING (address_key) GROUP BY address_country"""

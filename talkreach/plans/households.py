@@ -15,6 +15,11 @@ from talkreach.operators.aggregates import count_if
 from talkreach.operators.households import HOUSEHOLD, distinct_households, domestic_rows
 from talkreach.operators.lookups import bounded_broadcast
 from talkreach.operators.versions import current_registrations
+from talkreach.plans.sql_fragments import CURRENT as _CURRENT
+from talkreach.plans.sql_fragments import DOMESTIC as _DOMESTIC
+from talkreach.plans.sql_fragments import HH_KEY as _HH
+from talkreach.plans.sql_fragments import HOUSEHOLDS as _HOUSEHOLDS
+from talkreach.plans.sql_fragments import title_case as _title
 from talkreach.settings import HOME_COUNTRY
 from talkreach.sources.shared import output_dir
 from talkreach.sources.sinks import write_report
@@ -258,3 +263,66 @@ def run_monthly_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_approx_households_by_event(spark: SparkSession, tables: str) -> DataFrame:
     return approx_households_by_event(Tables(spark, tables).registrations)
+
+
+# Reference SQL (DuckDB) for the tests: the same rules stated independently.
+_BASE = f"WITH {_CURRENT}, {_DOMESTIC}, {_HOUSEHOLDS}"
+
+DISTINCT_HOUSEHOLDS_SQL = f"{_BASE} SELECT * FROM hh"
+
+HOUSEHOLDS_BY_CITY_SQL = f"""{_BASE}
+SELECT {_title('z.city')} AS city, z.state, count(*) AS n
+FROM hh LEFT JOIN zip_codes z ON hh.zip5 = z.zipcode GROUP BY 1, 2"""
+
+HOUSEHOLDS_BY_STATE_SQL = f"""{_BASE}
+SELECT z.state, count(*) AS n FROM hh LEFT JOIN zip_codes z ON hh.zip5 = z.zipcode GROUP BY 1"""
+
+HOUSEHOLDS_BY_ZIP_SQL = f"""{_BASE}
+SELECT zip5, count(*) AS n, coalesce(bool_or(zip5 IN (SELECT zipcode FROM zip_codes)), false) AS in_lookup
+FROM hh GROUP BY zip5"""
+
+HOUSEHOLDS_BY_EVENT_SQL = f"""WITH {_CURRENT}, {_DOMESTIC},
+per_event AS (SELECT event_name, count(*) AS households
+  FROM (SELECT DISTINCT event_name, {_HH} FROM dom) GROUP BY event_name)
+SELECT event_name, households, CAST(dense_rank() OVER (ORDER BY households DESC) AS INTEGER) AS event_rank
+FROM per_event"""
+
+TOP_CITIES_BY_STATE_SQL = f"""{_BASE}, by_city AS (
+  SELECT {_title('z.city')} AS city, z.state, count(*) AS n
+  FROM hh LEFT JOIN zip_codes z ON hh.zip5 = z.zipcode GROUP BY 1, 2)
+SELECT state, city_rank, city, n FROM (
+  SELECT state, CAST(row_number() OVER (PARTITION BY state ORDER BY n DESC, city COLLATE C ASC NULLS LAST) AS INTEGER) AS city_rank,
+    city, n FROM by_city WHERE state IS NOT NULL) WHERE city_rank <= 5"""
+
+CITY_ZIP_MISMATCH_SQL = f"""{_BASE}
+SELECT z.state, count(*) AS households,
+  count(*) FILTER (WHERE upper(regexp_replace(hh.address_city, '^[\\s\\p{{Z}}\\x{{85}}\\x{{0B}}]+|[\\s\\p{{Z}}\\x{{85}}\\x{{0B}}]+$', '', 'g')) <> z.city) AS mismatched
+FROM hh JOIN zip_codes z ON hh.zip5 = z.zipcode WHERE hh.address_city IS NOT NULL GROUP BY z.state"""
+
+REPEAT_ATTENDANCE_DISTRIBUTION_SQL = f"""WITH {_CURRENT}, {_DOMESTIC},
+per_hh AS (SELECT count(DISTINCT (event_name, event_date)) AS events_attended FROM dom GROUP BY {_HH})
+SELECT CAST(events_attended AS BIGINT) AS events_attended, count(*) AS households FROM per_hh GROUP BY 1"""
+
+NEW_HOUSEHOLDS_BY_EVENT_SQL = f"""WITH {_CURRENT}, {_DOMESTIC},
+dated AS (SELECT DISTINCT {_HH}, event_name, event_date FROM dom WHERE event_date IS NOT NULL),
+firsts AS (SELECT *, min(event_date) OVER (PARTITION BY {_HH}) AS first_date FROM dated)
+SELECT event_name, event_date, count(*) AS households,
+  count(*) FILTER (WHERE event_date = first_date) AS new_households,
+  count(*) FILTER (WHERE event_date <> first_date) AS returning_households
+FROM firsts GROUP BY event_name, event_date"""
+
+CUMULATIVE_HOUSEHOLDS_OVER_TIME_SQL = f"""WITH {_CURRENT}, {_DOMESTIC},
+dated AS (SELECT * FROM dom WHERE event_date IS NOT NULL),
+firsts AS (SELECT min(event_date) AS d FROM dated GROUP BY {_HH}),
+dates AS (SELECT DISTINCT event_date FROM dated)
+SELECT event_date,
+  (SELECT count(*) FROM firsts WHERE d <= event_date) AS households_to_date,
+  (SELECT count(*) FROM firsts WHERE d = event_date) AS new_on_date
+FROM dates"""
+
+MONTHLY_COHORT_RETENTION_SQL = f"""WITH {_CURRENT}, {_DOMESTIC},
+dated AS (SELECT {_HH}, CAST(date_trunc('month', event_date) AS DATE) AS m,
+  CAST(date_trunc('month', min(event_date) OVER (PARTITION BY {_HH})) AS DATE) AS cohort
+  FROM dom WHERE event_date IS NOT NULL)
+SELECT cohort AS cohort_month, m AS activity_month, count(*) AS households
+FROM (SELECT DISTINCT {_HH}, cohort, m FROM dated) GROUP BY 1, 2"""

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from talkreach.functions import floor_at, iso_event_date, month_start, trim_blank, utc_date, zip5
 from talkreach.operators.aggregates import count_if, sum_or_zero_as
 from talkreach.operators.versions import current_registrations
+from talkreach.plans.sql_fragments import CLEAN as _CLEAN
+from talkreach.plans.sql_fragments import CURRENT as _CURRENT
+from talkreach.plans.sql_fragments import iso_date as _iso
 from talkreach.settings import HOME_COUNTRY
 from talkreach.sources.tables import Tables
 
@@ -241,3 +244,75 @@ def approx_top_zips(registrations: DataFrame, k: int = 20) -> DataFrame:
 
 def run_approx_top_zips(spark: SparkSession, tables: str) -> DataFrame:
     return approx_top_zips(Tables(spark, tables).registrations)
+
+
+# Reference SQL (DuckDB) for the tests: the same rules stated independently.
+
+CLEAN_REGISTRATIONS_SQL = f"WITH {_CURRENT}, {_CLEAN} SELECT * FROM clean"
+
+INTERNATIONAL_REGISTRATIONS_SQL = (
+    f"WITH {_CURRENT}, {_CLEAN} SELECT * FROM clean "
+    "WHERE country IS NOT NULL AND country <> 'United States'"
+)
+
+INTERNATIONAL_BY_COUNTRY_SQL = f"""WITH {_CURRENT}, {_CLEAN}
+SELECT country, count(*) AS registrations, CAST(coalesce(sum(participants), 0) AS BIGINT) AS participants
+FROM clean WHERE country IS NOT NULL AND country <> 'United States' GROUP BY country"""
+
+EVENT_AUDIENCE_SUMMARY_SQL = f"""WITH {_CURRENT}, {_CLEAN}
+SELECT event, event_date, count(*) AS registrations,
+  count(*) FILTER (WHERE country = 'United States') AS domestic,
+  count(*) FILTER (WHERE country IS NOT NULL AND country <> 'United States') AS international,
+  count(*) FILTER (WHERE country IS NULL) AS unknown_country,
+  CAST(coalesce(sum(participants), 0) AS BIGINT) AS participants,
+  count(*) FILTER (WHERE participants IS NULL) AS missing_participants
+FROM clean GROUP BY event, event_date"""
+
+MONTHLY_REGISTRATIONS_SQL = f"""WITH {_CURRENT}, {_CLEAN}
+SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, count(*) AS registrations,
+  count(DISTINCT (event, event_date)) AS talks,
+  CAST(coalesce(sum(participants), 0) AS BIGINT) AS participants
+FROM clean WHERE event_date IS NOT NULL GROUP BY 1"""
+
+PARTY_SIZE_DISTRIBUTION_SQL = f"""WITH {_CURRENT}
+SELECT CASE WHEN number_of_guests < 1 THEN 1 ELSE number_of_guests END AS party,
+  count(*) AS registrations, count(*) / sum(count(*)) OVER () AS share
+FROM cur GROUP BY 1"""
+
+REGISTRATION_LEAD_TIME_SQL = f"""WITH {_CURRENT}, rows AS (
+  SELECT event_name, {_iso('event_start_date')} AS event_date,
+    CAST(timezone('UTC', registered_at) AS DATE) AS reg_date FROM cur)
+SELECT event_name, event_date, count(*) AS registrations,
+  CAST(median(event_date - reg_date) AS DOUBLE) AS median_lead_days,
+  count(*) FILTER (WHERE event_date - reg_date < 0) AS late
+FROM rows WHERE event_date IS NOT NULL GROUP BY event_name, event_date"""
+
+EVENT_DATE_PARSE_FAILURES_SQL = f"""WITH {_CURRENT}
+SELECT event_name, event_start_date, count(*) AS n FROM cur
+WHERE {_iso('event_start_date')} IS NULL GROUP BY event_name, event_start_date"""
+
+REGISTRATION_DUPLICATES_REPORT_SQL = """WITH per_id AS (
+  SELECT event_name, registration_id, count(*) AS rows,
+    count(DISTINCT modified_at) AS versions FROM registrations GROUP BY ALL),
+whole AS (SELECT event_name, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM registrations) GROUP BY ALL)
+SELECT p.event_name, CAST(sum(rows) AS BIGINT) AS row_count, count(*) AS registrations,
+  CAST(sum(rows) - any_value(w.distinct_rows) AS BIGINT) AS repeated_rows,
+  count(*) FILTER (WHERE versions > 1) AS updated_ids
+FROM per_id p JOIN whole w USING (event_name) GROUP BY p.event_name"""
+
+CONSTITUENT_ATTENDANCE_SQL = f"""WITH {_CURRENT}, rows AS (
+  SELECT constituent_id, event_name, {_iso('event_start_date')} AS talk_date FROM cur
+  WHERE constituent_id IS NOT NULL),
+gifts AS (SELECT constituent_id, count(DISTINCT gift_id) AS gifts FROM donations
+  WHERE constituent_id IS NOT NULL GROUP BY 1)
+SELECT r.constituent_id, count(*) AS registrations, count(DISTINCT (event_name, talk_date)) AS talks,
+  min(talk_date) AS first_talk_date, max(talk_date) AS last_talk_date,
+  CAST(coalesce(any_value(g.gifts), 0) AS BIGINT) AS gifts
+FROM rows r LEFT JOIN gifts g USING (constituent_id) GROUP BY r.constituent_id"""
+
+REGISTRATIONS_NESTED_BY_ZIP_SQL = f"""WITH {_CURRENT}, {_CLEAN}
+SELECT substr(zip, 1, 5) AS zip,
+  list({{'event': event, 'event_date': event_date, 'participants': participants}}
+       ORDER BY event NULLS FIRST, event_date NULLS FIRST, participants NULLS FIRST) AS events
+FROM clean WHERE country = 'United States' AND (city IS NOT NULL OR zip IS NOT NULL)
+GROUP BY 1"""

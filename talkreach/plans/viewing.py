@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from talkreach.functions import join_lines, month_start, na_text, utc_date
 from talkreach.settings import METRICS_CUTOFF, PLATFORMS
+from talkreach.plans.sql_fragments import CURRENT as _CURRENT
+from talkreach.plans.sql_fragments import iso_date as _iso
 from talkreach.sources.tables import Tables
 
 
@@ -110,3 +112,30 @@ def registrations_vs_metrics(viewing_metrics: DataFrame, registrations: DataFram
 def run_registrations_vs_metrics(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
     return registrations_vs_metrics(t.viewing_metrics, t.registrations)
+
+
+# Reference SQL (DuckDB) for the tests: the same rules stated independently.
+_VIEWS = """views AS (
+  SELECT d AS date, event_name AS name, registered, p.platform, p.platform_rank, p.views
+  FROM (SELECT *, CAST(timezone('UTC', event_date) AS DATE) AS d FROM viewing_metrics) m,
+  LATERAL (VALUES ('Facebook', 1, coalesce(m.facebook_views, 0)), ('Youtube', 2, coalesce(m.youtube_views, 0)),
+                  ('Zoom', 3, coalesce(m.zoom_unique_viewers, 0))) p(platform, platform_rank, views)
+  WHERE d >= DATE '2020-04-01')"""
+
+VIEWS_BY_PLATFORM_SQL = f"""WITH {_VIEWS}
+SELECT date, name, registered, platform, CAST(platform_rank AS INTEGER) AS platform_rank,
+  CAST(views AS BIGINT) AS views FROM views"""
+
+PLATFORM_MONTHLY_VIEWS_SQL = f"""WITH {_VIEWS}, monthly AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month, platform, CAST(sum(views) AS BIGINT) AS views,
+    count(DISTINCT (date, name)) AS talks FROM views GROUP BY ALL)
+SELECT *, CASE WHEN sum(views) OVER (PARTITION BY month) <> 0
+  THEN views / sum(views) OVER (PARTITION BY month) END AS share FROM monthly"""
+
+REGISTRATIONS_VS_METRICS_SQL = f"""WITH {_CURRENT},
+sheet AS (SELECT CAST(timezone('UTC', event_date) AS DATE) AS date, event_name AS name,
+  max(registered) AS registered FROM viewing_metrics GROUP BY ALL),
+counted AS (SELECT {_iso('event_start_date')} AS date, event_name AS name, count(*) AS n FROM cur GROUP BY ALL)
+SELECT s.date, s.name, s.registered, coalesce(c.n, 0) AS registrations,
+  coalesce(c.n, 0) - s.registered AS difference
+FROM sheet s LEFT JOIN counted c ON c.date = s.date AND c.name = s.name"""
