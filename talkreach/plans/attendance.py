@@ -30,19 +30,20 @@ def _strict_int(total, rows, known):
     return F.when(F.col(known) == F.col(rows), F.col(total)).try_cast("int")
 
 
-def zip_talk_partials(clean: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
-    """Per (zip5, event, date): rows, rows with a guest count, guest sum."""
-    return domestic_clean(clean, home).groupBy("zip5", "event", "event_date").agg(
+def zip_talk_partials(clean: DataFrame, home: str = HOME_COUNTRY, keys=()) -> DataFrame:
+    """Per (keys, zip5, event, date): rows, rows with a guest count, guest sum."""
+    return domestic_clean(clean, home).groupBy(*keys, "zip5", "event", "event_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("participants").alias("known"),
         F.try_sum("participants").alias("total"),
     )
 
 
-def attendance_by_county_event(clean: DataFrame, zip_county: DataFrame, county_fips: DataFrame,
-                               home: str = HOME_COUNTRY) -> DataFrame:
-    """Households (rows) and guests per county id, county, state, talk and date."""
-    parts = zip_talk_partials(clean, home)
+def attendance_parts(clean: DataFrame, zip_county: DataFrame, county_fips: DataFrame,
+                     keys=(), home: str = HOME_COUNTRY) -> DataFrame:
+    """Additive attendance partials per (keys, id, county, state, event, date):
+    ``rows``, ``known`` (rows with a guest count) and guest ``total``."""
+    parts = zip_talk_partials(clean, home, keys)
     xwalk = bounded_broadcast(
         zip_county.select("zcta5", F.col("state").alias("state_code"), F.col("county").alias("county_code"))
     )
@@ -60,24 +61,36 @@ def attendance_by_county_event(clean: DataFrame, zip_county: DataFrame, county_f
         (placed["state_code"] == fips["f_state_code"]) & (placed["county_code"] == fips["f_county_code"]),
         "left",
     )
-    grouped = named.groupBy(
+    return named.groupBy(
+        *keys,
         county_id("state_code", "county_code").alias("id"),
         F.col("county_name").alias("county"),
         F.col("state_abbr").alias("state"),
         "event",
         F.col("event_date").alias("date"),
     ).agg(
-        F.sum("rows").alias("households"),
-        F.sum("known").alias("known"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("known").cast("bigint").alias("known"),
         F.try_sum("total").alias("total"),
     )
-    return grouped.select(
+
+
+def finish_attendance(parts: DataFrame) -> DataFrame:
+    """Attendance rows from summed partials: households = rows; guests null
+    when any count was null or the total leaves the int range."""
+    return parts.select(
         "id", "county", "state", "event", "date",
-        F.col("households").cast("bigint").alias("households"),
-        _strict_int("total", "households", "known").alias("participants"),
+        F.col("rows").cast("bigint").alias("households"),
+        _strict_int("total", "rows", "known").alias("participants"),
     )
 
 
+def attendance_by_county_event(clean: DataFrame, zip_county: DataFrame, county_fips: DataFrame,
+                               home: str = HOME_COUNTRY) -> DataFrame:
+    """Households (rows) and guests per county id, county, state, talk and date."""
+    return finish_attendance(attendance_parts(clean, zip_county, county_fips, (), home))
+
+
 def attendance_by_state_event(attendance: DataFrame) -> DataFrame:
     """Rolls county attendance up to (state, talk, date)."""
     return attendance.groupBy("state", "event", "date").agg(

@@ -21,17 +21,22 @@ _ADDRESS = (
 )
 
 
-def clean_registrations(registrations: DataFrame) -> DataFrame:
-    """Current registrations with parsed talk dates, guest counts floored at
-    one and address text trimmed at both ends (empty text becomes null)."""
-    cur = current_registrations(registrations)
-    return cur.select(
+def clean_columns() -> list:
+    """Cleaned columns of a registrations row: parsed talk date, guests
+    floored at one, address text trimmed (empty text becomes null)."""
+    return [
         "registration_id",
         F.col("event_name").alias("event"),
         iso_event_date("event_start_date").alias("event_date"),
         floor_at("number_of_guests").alias("participants"),
         *[trim_blank(src).alias(name) for name, src in _ADDRESS],
-    )
+    ]
+
+
+def clean_registrations(registrations: DataFrame) -> DataFrame:
+    """Current registrations with parsed talk dates, guest counts floored at
+    one and address text trimmed at both ends (empty text becomes null)."""
+    return current_registrations(registrations).select(*clean_columns())
 
 
 def international_registrations(clean: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
