@@ -197,10 +197,10 @@ def household_fingerprint(*cols) -> F.Column:
 
 
 def approx_households_by_event(registrations: DataFrame, home: str = HOME_COUNTRY,
-                               rsd: float = 0.004) -> DataFrame:
+                               rsd: float = 0.005) -> DataFrame:
     """HyperLogLog estimate of distinct households per talk name.
 
-    ``rsd`` 0.004 puts the 2% tolerance at five standard errors; each talk's
+    ``rsd`` 0.005 puts the 2% tolerance at four standard errors; each talk's
     sketch is a few kilobytes however many rows it has.
     """
     rows = domestic_rows(current_registrations(registrations), home)
