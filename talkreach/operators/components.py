@@ -14,6 +14,8 @@ rounds stop when no label changes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talkreach.sources.shared import shared_dir
+
 
 def connected_components(records: DataFrame, id_col: str, key_cols, max_rounds: int = 100) -> DataFrame:
     """(``id_col``, component) where component is the smallest linked id.
@@ -21,6 +23,7 @@ def connected_components(records: DataFrame, id_col: str, key_cols, max_rounds:
     ``key_cols`` are columns whose non-null values link records; each record
     appears once in ``records``.
     """
+    shared_dir(records.sparkSession)
     edges = None
     for k in key_cols:
         e = records.where(F.col(k).isNotNull()).select(

@@ -132,7 +132,7 @@ def _attendance(spark: SparkSession, tables: str) -> DataFrame:
 def run_attendance_by_county_event(spark: SparkSession, tables: str,
                                    out: str | None = None) -> DataFrame:
     result = _attendance(spark, tables)
-    write_csv_report(result, output_dir(spark, "attendance_by_county_event", out), attendance_order())
+    write_csv_report(result, output_dir(spark, "attendance_by_county_event", out, tables), attendance_order())
     return result.orderBy(*attendance_order())
 
 

@@ -218,7 +218,7 @@ def run_donations_per_view(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_dedupe_gift_lines(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     result = dedupe_gift_lines(Tables(spark, tables).donations)
-    return write_report(result, output_dir(spark, "dedupe_gift_lines", out))
+    return write_report(result, output_dir(spark, "dedupe_gift_lines", out, tables))
 
 
 def run_donations_by_payment_method(spark: SparkSession, tables: str) -> DataFrame:

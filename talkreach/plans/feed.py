@@ -121,7 +121,7 @@ def merge_registration_updates(registrations: DataFrame, records: DataFrame) ->
 
 def run_ingest_registration_feed(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     pages = Tables(spark, tables).registration_feed
-    return ingest_feed_pages(spark, pages, output_dir(spark, "ingest_registration_feed", out))
+    return ingest_feed_pages(spark, pages, output_dir(spark, "ingest_registration_feed", out, tables))
 
 
 def run_feed_page_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -134,7 +134,7 @@ def run_merge_registration_updates(spark: SparkSession, tables: str,
     from talkreach.streaming.store import RegistrationStore
 
     t = Tables(spark, tables)
-    store = RegistrationStore(spark, output_dir(spark, "merge_registration_updates", out))
+    store = RegistrationStore(spark, output_dir(spark, "merge_registration_updates", out, tables))
     store.initialize(t.registrations)
     store.upsert(feed_records(t.registration_feed))
     return store.read()

@@ -58,7 +58,7 @@ def geocode_coverage(registrations: DataFrame, address_points: DataFrame) -> Dat
 def run_participant_points(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, tables)
     result = participant_points(t.registrations, t.address_points)
-    write_geojson_lines(result, output_dir(spark, "participant_points", out))
+    write_geojson_lines(result, output_dir(spark, "participant_points", out, tables))
     return result
 
 

@@ -217,7 +217,7 @@ def run_distinct_households(spark: SparkSession, tables: str) -> DataFrame:
 def run_households_by_city(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, tables)
     result = households_by_city(t.registrations, t.zip_codes)
-    stored = write_report(result, output_dir(spark, "households_by_city", out))
+    stored = write_report(result, output_dir(spark, "households_by_city", out, tables))
     return stored.orderBy(F.desc("n"), F.asc_nulls_last("city"), F.asc_nulls_last("state"))
 
 

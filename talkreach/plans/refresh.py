@@ -38,6 +38,6 @@ def run_incremental_attendance_refresh(spark: SparkSession, tables: str,
                                        out: str | None = None) -> DataFrame:
     t = Tables(spark, tables)
     return refresh_attendance(
-        spark, output_dir(spark, "incremental_attendance_refresh", out),
+        spark, output_dir(spark, "incremental_attendance_refresh", out, tables),
         t.registrations, t.registration_feed, t.zip_county, t.county_fips,
     )

@@ -59,4 +59,4 @@ def stream_donation_totals(spark: SparkSession, tables: str, state_dir: str,
 def run_stream_donation_totals(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     from talkreach.sources.shared import output_dir
 
-    return stream_donation_totals(spark, tables, output_dir(spark, "stream_donation_totals", out))
+    return stream_donation_totals(spark, tables, output_dir(spark, "stream_donation_totals", out, tables))

@@ -111,16 +111,16 @@ def live_households_by_city(spark: SparkSession, tables: str, state_dir: str,
 def run_stream_registration_feed(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     from talkreach.sources.shared import output_dir
 
-    return stream_registration_feed(spark, tables, output_dir(spark, "stream_registration_feed", out))
+    return stream_registration_feed(spark, tables, output_dir(spark, "stream_registration_feed", out, tables))
 
 
 def run_live_event_registrations(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     from talkreach.sources.shared import output_dir
 
-    return live_event_registrations(spark, tables, output_dir(spark, "live_event_registrations", out))
+    return live_event_registrations(spark, tables, output_dir(spark, "live_event_registrations", out, tables))
 
 
 def run_live_households_by_city(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     from talkreach.sources.shared import output_dir
 
-    return live_households_by_city(spark, tables, output_dir(spark, "live_households_by_city", out))
+    return live_households_by_city(spark, tables, output_dir(spark, "live_households_by_city", out, tables))
