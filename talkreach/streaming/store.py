@@ -48,9 +48,14 @@ def read_or_none(spark: SparkSession, path: str, schema: str):
 
 
 def overwrite_buckets(df: DataFrame, path: str) -> None:
-    """Replaces the ``bucket`` partitions present in ``df``; others stay."""
+    """Replaces the ``bucket`` partitions present in ``df``; others stay.
+
+    Rows are first hash-partitioned by bucket, so each bucket is written by
+    one task as one file instead of one small file per upstream task.
+    """
     (
-        df.write.option("partitionOverwriteMode", "dynamic")
+        df.repartition(F.col("bucket"))
+        .write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .partitionBy("bucket")
         .parquet(path)
