@@ -138,3 +138,18 @@ def run_merge_registration_updates(spark: SparkSession, tables: str,
     store.initialize(t.registrations)
     store.upsert(feed_records(t.registration_feed))
     return store.read()
+
+
+# Reference SQL (DuckDB) for the tests: the same rules stated independently.
+FEED_PAGE_AUDIT_SQL = """WITH p AS (
+  SELECT query_id, body,
+    coalesce(http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+      AND coalesce(json_type(body, '$.value') = 'ARRAY', false) ELSE false END, false) AS valid
+  FROM registration_feed),
+r AS (SELECT *, CASE WHEN body IS NOT NULL
+  THEN row_number() OVER (PARTITION BY query_id, body) > 1 ELSE false END AS repeated FROM p)
+SELECT query_id, count(*) AS pages, count(*) FILTER (WHERE valid) AS valid_pages,
+  CAST(coalesce(sum(CASE WHEN valid THEN json_array_length(CASE WHEN valid THEN body END, '$.value') END), 0)
+    AS BIGINT) AS records,
+  count(*) FILTER (WHERE repeated) AS repeated_pages
+FROM r GROUP BY query_id"""

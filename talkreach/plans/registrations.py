@@ -321,3 +321,8 @@ SELECT substr(zip, 1, 5) AS zip,
        ORDER BY event NULLS FIRST, event_date NULLS FIRST, participants NULLS FIRST) AS events
 FROM clean WHERE country = 'United States' AND (city IS NOT NULL OR zip IS NOT NULL)
 GROUP BY 1"""
+
+APPROX_TOP_ZIPS_SQL = f"""WITH {_CURRENT},
+z AS (SELECT substr(regexp_replace(address_zip, '^[\\s\\p{{Z}}\\x{{85}}\\x{{0B}}]+|[\\s\\p{{Z}}\\x{{85}}\\x{{0B}}]+$', '', 'g'), 1, 5) AS zip5
+  FROM cur WHERE nullif(regexp_replace(address_zip, '^[\\s\\p{{Z}}\\x{{85}}\\x{{0B}}]+|[\\s\\p{{Z}}\\x{{85}}\\x{{0B}}]+$', '', 'g'), '') IS NOT NULL)
+SELECT zip5, count(*) AS count_estimate FROM z GROUP BY zip5 ORDER BY count_estimate DESC, zip5 LIMIT 20"""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff, duck
-from talkreach.plans import attendance, donations, geocoding, households, registrations, viewing
+from talkreach.plans import attendance, donations, feed, geocoding, households, registrations, viewing
 
 CASES = [
     ("clean_registrations", registrations.run_clean_registrations, registrations.CLEAN_REGISTRATIONS_SQL),
@@ -52,6 +52,8 @@ CASES = [
     ("gift_receipt_lag", donations.run_gift_receipt_lag, donations.GIFT_RECEIPT_LAG_SQL),
     ("donor_registrant_overlap", donations.run_donor_registrant_overlap, donations.DONOR_REGISTRANT_OVERLAP_SQL),
     ("geocode_coverage", geocoding.run_geocode_coverage, geocoding.GEOCODE_COVERAGE_SQL),
+    ("approx_top_zips", registrations.run_approx_top_zips, registrations.APPROX_TOP_ZIPS_SQL),
+    ("feed_page_audit", feed.run_feed_page_audit, feed.FEED_PAGE_AUDIT_SQL),
 ]
 
 WRITING = [
