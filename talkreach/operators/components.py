@@ -1,14 +1,13 @@
-"""Connected components of records linked through shared keys.
-
-Records link when they share any key (a registrant id, a normalised
-address...). The component label of a record is the smallest record id in
-its component, found by min-label propagation over the bipartite graph of
-records and keys: each round sends every key the smallest label of its
-records, then every record the smallest label of its keys. Both steps are
-map-side-combined ``min`` aggregations, so a key shared by a huge number of
-records never gathers them in one task. Each round's labels are
-checkpointed to the session's checkpoint folder to keep lineage short, and
-rounds stop when no label changes.
+"""Connected components of a graph given as a table of links.
+
+Links are turned into stars by two alternating steps: every node hands its
+larger neighbours to its smallest one, then every node hands its smaller
+neighbours to the smallest of them. Chains shrink by a factor in each round,
+so even a chain of thousands of links needs few rounds. Smallest neighbours
+are map-side-combined ``min`` aggregations, and the join back on a node with
+very many links is an ordinary equi-join that adaptive execution can split.
+Rounds end only when the links no longer change; each round's links go to the
+session's checkpoint folder, so a lost executor repeats one round at most.
 """
 
 from pyspark.sql import DataFrame
@@ -17,31 +16,53 @@ from pyspark.sql import functions as F
 from talkreach.sources.shared import shared_dir
 
 
-def connected_components(records: DataFrame, id_col: str, key_cols, max_rounds: int = 100) -> DataFrame:
-    """(``id_col``, component) where component is the smallest linked id.
+def _handed_to_smallest(links: DataFrame) -> DataFrame:
+    """(node, other) links replaced by a link from each other node to the node's smallest."""
+    smallest = links.groupBy("node").agg(F.min("other").alias("smallest"))
+    return links.join(smallest, "node").select("node", "other", F.least("node", "smallest").alias("smallest"))
 
-    ``key_cols`` are columns whose non-null values link records; each record
-    appears once in ``records``.
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every node of ``links``, the component being its smallest node.
+
+    ``a`` and ``b`` name the linked columns, of one type. Links to oneself,
+    repeated links and links with a null end are allowed and change nothing.
     """
-    shared_dir(records.sparkSession)
-    edges = None
-    for k in key_cols:
-        e = records.where(F.col(k).isNotNull()).select(
-            F.col(id_col).alias("node"), F.concat(F.lit(f"{k}:"), F.col(k).cast("string")).alias("key")
+    shared_dir(links.sparkSession)
+    low, high = F.least(a, b), F.greatest(a, b)
+    ends = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    stars = ends.where(F.col(a) != F.col(b)).select(high.alias("node"), low.alias("other")).distinct().checkpoint()
+    state = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        large = _handed_to_smallest(both).where("other > node").select(F.col("other").alias("node"), F.col("smallest").alias("other"))
+        small = _handed_to_smallest(large.distinct())
+        stars = (
+            small.select(F.explode(F.array("node", "other")).alias("node"), F.col("smallest").alias("other"))
+            .where("node != other").distinct().checkpoint()
         )
-        edges = e if edges is None else edges.unionByName(e)
-    edges = edges.checkpoint()
-    labels = records.select(F.col(id_col).alias("node"), F.col(id_col).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("moved"),
-        ).checkpoint()
-        moved = updated.where(F.col("moved")).limit(1).count()
-        labels = updated.select("node", "label")
-        if moved == 0:
+        now = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "other"))).first()
+        if now == state:
             break
-    return labels.select(F.col("node").alias(id_col), F.col("label").alias("component"))
+        state = now
+    roots = stars.select(F.col("other").alias("node")).distinct()
+    return stars.select("node", F.col("other").alias("component")).unionByName(roots.select("node", F.col("node").alias("component")))
+
+
+def components_by_shared_keys(records: DataFrame, id_col: str, key_cols) -> DataFrame:
+    """(``id_col``, component) of records that link when they share any key.
+
+    ``key_cols`` are columns whose non-null values link records; each record
+    appears once in ``records``. All records of a key link to its smallest, so
+    a key shared by very many records makes no more links than records.
+    """
+    ids = records.select(F.col(id_col).alias("node"), *key_cols)
+    links = None
+    for k in key_cols:
+        held = ids.where(F.col(k).isNotNull()).select("node", F.col(k).alias("key"))
+        first = held.groupBy("key").agg(F.min("node").alias("first"))
+        own = held.join(first, "key").where("node != first").select("node", "first")
+        links = own if links is None else links.unionByName(own)
+    found = connected_components(links, "node", "first")
+    return ids.join(found, "node", "left").select(
+        F.col("node").alias(id_col), F.coalesce("component", "node").alias("component"))

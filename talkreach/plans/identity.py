@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkreach.functions import trim_text
-from talkreach.operators.components import connected_components
+from talkreach.operators.components import components_by_shared_keys
 from talkreach.operators.versions import current_registrations
 from talkreach.sources.tables import Tables
 
@@ -30,7 +30,7 @@ def household_identity_resolution(registrations: DataFrame) -> DataFrame:
         "constituent_id",
         normalised_address(F.col("address_line1"), F.col("address_zip")).alias("address"),
     )
-    comps = connected_components(cur, "registration_id", ["constituent_id", "address"])
+    comps = components_by_shared_keys(cur, "registration_id", ["constituent_id", "address"])
     return comps.select("registration_id", F.col("component").alias("household_id"))
 
 
