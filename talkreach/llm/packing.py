@@ -36,8 +36,9 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFr
         part, done, known = TaskContext.get().partitionId(), 0, encoder(tokenizer)
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
-            for a, b in row_slices(text_buffer(texts)[1], 8_000_000):
-                tokens, sizes = known.encode(texts.slice(a, b - a).to_pylist(), end_id)
+            data, offsets = text_buffer(texts)
+            for a, b in row_slices(offsets):
+                tokens, sizes = known.encode(data, offsets[a:b + 1], end_id)
                 ends = np.concatenate([[0], np.cumsum(sizes)])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(b - a, part, np.int32)), ids.slice(a, b - a), pa.array(done + ends[:-1]),

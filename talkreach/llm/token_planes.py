@@ -111,8 +111,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 
         for batch in batches:
             names, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
-            for a, b in row_slices(text_buffer(texts)[1]):
-                tokens, sizes = known.encode(texts.slice(a, b - a).to_pylist(), end_id)
+            data, offsets = text_buffer(texts)
+            for a, b in row_slices(offsets):
+                tokens, sizes = known.encode(data, offsets[a:b + 1], end_id)
                 held.append((tokens, names[a:b], sizes))
                 total += len(tokens)
                 if total >= FILE_IDS:
