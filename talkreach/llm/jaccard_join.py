@@ -15,9 +15,10 @@ by one shingle and so counts twice, which lets the costliest look-ups go.
 
 Equal sets are one class from the start. Keys that meet give candidate pairs
 of classes, which are verified on the whole sets. In a first turn only pairs
-with the most connected class of each key are tried: a large group of copies
-hangs together after that, and the second turn tries just those pairs that are
-still apart. No link between different components is left untested.
+with the most connected class of each key are tried: most groups hang together
+after that. Where a key still has classes in different components, the second
+turn compares all of its sets at once, so no link between components is left
+untested, and no table of all pairs is made.
 """
 
 import numpy as np
@@ -27,11 +28,12 @@ from pyspark.sql import functions as F
 
 from talkreach.llm.storage import documents, written
 from talkreach.llm.text import (
-    U64, WHITE_SPACE, byte_values, mix, ragged, row_slices, shingle_hashes, text_buffer, word_hashes,
+    U64, WHITE_SPACE, byte_values, mix, row_slices, shingle_hashes, text_buffer, word_hashes,
 )
 from talkreach.operators.components import connected_components
 
 ID_BITS = U64(12)  # a shingle's id is the upper 52 bits of its hash; the lower bits hold its row meanwhile
+GROUP_SETS = 1024  # of one key, so many sets are compared at once
 NEIGHBOURHOODS = 16  # of so many segments, one also indexes its one-deletion neighbourhood
 
 
@@ -178,50 +180,28 @@ def _shared_keys(index: DataFrame) -> DataFrame:
     return index.repartition("key").sortWithinPartitions("key", "entry").mapInArrow(run, "key long, name long, others long")
 
 
-def _pairs_apart(members: DataFrame) -> DataFrame:
-    """All pairs of classes that share a key and lie in different components."""
+def _live_sets(shared: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """(name, ids) of every class that shares a key, its shingle ids in ascending order."""
+    values = byte_values(WHITE_SPACE)
+    wanted = shared.select("name").distinct().join(classes, "name").select("name", F.col("first").alias("doc_id"))
 
     def run(batches):
-        for key, name, part in _runs(batches, 3):
-            last = np.searchsorted(key, key, "right")
-            later = last - np.arange(len(key)) - 1
-            done = np.concatenate([[0], np.cumsum(later)])
-            for a, b in row_slices(done, 1 << 20, len(key) + 1):
-                left = np.repeat(np.arange(a, b), later[a:b])
-                right = ragged(np.arange(a, b) + 1, later[a:b])
-                apart = part[left] != part[right]
-                x, y = name[left[apart]], name[right[apart]]
-                both = np.unique(np.stack([np.minimum(x, y), np.maximum(x, y)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
-
-    return members.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct()
-
-
-def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, threshold: int) -> DataFrame:
-    """The pairs of classes whose sets are similar, compared as whole sets."""
-    values = byte_values(WHITE_SPACE)
-    sizes = classes.select("name", "n_shingles", "first")
-    near = (
-        pairs.join(sizes.toDF("a", "na", "doc_a"), "a").join(sizes.toDF("b", "nb", "doc_b"), "b")
-        .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * threshold)
-        .select("a", "b", "doc_a", "doc_b")
-    )
-    near = written(near, "candidate-pairs")
-    wanted = near.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
-
-    def sets(batches):
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
             for a, b in row_slices(offsets):
                 ids, rows = shingle_sets(data, offsets[a:b + 1], size, values)
                 ends = np.searchsorted(rows, np.arange(b - a + 1)) * 8
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.Array.from_buffers(
-                    pa.binary(), b - a, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])], ["doc_id", "ids"])
+                    pa.binary(), b - a, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])], ["name", "ids"])
+
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("name", "text")
+    return texts.mapInArrow(run, "name long, ids binary").dropDuplicates(["name"])
+
 
-    held = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, ids binary")
-    held = written(held.dropDuplicates(["doc_id"]), "candidate-sets")
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs of classes whose whole sets are similar."""
 
-    def compare(batches):
+    def run(batches):
         for batch in batches:
             alike = []
             for x, y in zip(batch.column(2), batch.column(3)):
@@ -230,8 +210,65 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
                 alike.append(100 * shared >= threshold * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    both = near.join(held.toDF("doc_a", "ids_a"), "doc_a").join(held.toDF("doc_b", "ids_b"), "doc_b")
-    return both.select("a", "b", "ids_a", "ids_b").mapInArrow(compare, "a long, b long")
+    both = pairs.join(sets.toDF("a", "ids_a"), "a").join(sets.toDF("b", "ids_b"), "b")
+    return both.select("a", "b", "ids_a", "ids_b").mapInArrow(run, "a long, b long")
+
+
+def links_within(sets: list[np.ndarray], part: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    """Similar sets of different parts, as few links as join those parts.
+
+    Shared shingles of all pairs are counted at once, as a product of the matrix
+    of sets and shingles with itself; shingles of one set alone don't matter.
+    """
+    sizes = np.array([len(s) for s in sets])
+    ids = np.concatenate(sets)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(ids, kind="stable")
+    ids, row = ids[order], row[order]
+    opens = np.concatenate([[True], ids[1:] != ids[:-1]])
+    column = np.cumsum(opens) - 1
+    common = np.bincount(column)[column] > 1
+    row, column = row[common], column[common]
+    column = np.unique(column, return_inverse=True)[1]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for k in range(0, int(column.max()) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [k, k + 4096])
+        some = np.zeros((len(sets), min(4096, int(column.max()) + 1 - k)), np.float32)
+        some[row[a:b], column[a:b] - k] = 1
+        shared += some @ some.T
+    left, right = np.nonzero((100 + threshold) * shared >= threshold * (sizes[:, None] + sizes))
+    apart = part[left] < part[right]
+    left, right = left[apart], right[apart]
+    number = np.unique(part, return_inverse=True)[1]
+    once = np.unique(number[left] * len(sets) + number[right], return_index=True)[1]
+    return left[once], right[once]
+
+
+def _links_of_open_keys(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Links between classes that share a key and are still in different components.
+
+    The sets of a key are compared in one task if they are few. More are dealt to
+    blocks, and every two blocks meet in a task of their own.
+    """
+    groups = members.groupBy("key").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("name")).alias("same")).where("low != high and n > 2")
+    # Keys with the same classes need one comparison, not one each.
+    groups = groups.groupBy("same", "n").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / GROUP_SETS).alias("blocks"))
+    own = F.pmod(F.xxhash64("name"), F.col("blocks"))
+    cells = members.join(groups, "key").select("key", "name", "part", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    cells = cells.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "name", "part").join(sets, "name")
+
+    def run(batches):
+        for cell, name, part, ids in _runs(batches, 4):
+            cuts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                left, right = links_within([np.frombuffer(x, U64) for x in ids[a:b]], part[a:b], threshold)
+                if len(left):
+                    yield pa.RecordBatch.from_arrays([pa.array(name[a:b][left]), pa.array(name[a:b][right])], ["a", "b"])
+
+    placed = cells.select("cell", "name", "part", "ids").repartition("cell").sortWithinPartitions("cell")
+    return placed.mapInArrow(run, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: int = 80) -> DataFrame:
@@ -248,21 +285,19 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: int =
     classes = sets.where("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"))
     shared = written(_shared_keys(_segment_index(docs, shingle_words, threshold)), "shared-keys")
 
+    sets_of = written(_live_sets(shared, classes, docs, shingle_words), "live-sets")
     weight = shared.groupBy("name").agg(F.sum("others").alias("weight"))
     hub = shared.join(weight, "name").groupBy("key").agg(F.max(F.struct("weight", "name"))["name"].alias("hub"))
     spokes = shared.join(hub, "key").where("name != hub")
     first = spokes.select(F.least("name", "hub").alias("a"), F.greatest("name", "hub").alias("b")).distinct()
-    links = written(_verified(first, classes, docs, shingle_words, threshold), "links")
+    links = written(_similar_pairs(first, sets_of, threshold), "links")
     parts = connected_components(links)
 
     members = shared.join(parts.withColumnRenamed("node", "name"), "name", "left").select(
         "key", "name", F.coalesce("component", "name").alias("part"))
-    open_keys = members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("n"))
-    members = members.join(open_keys.where("low != high and n > 2").select("key"), "key", "left_semi")
-    second = written(_pairs_apart(members).join(first, ["a", "b"], "left_anti"), "pairs-apart")
-    if not second.isEmpty():
-        links = written(links.unionByName(_verified(second, classes, docs, shingle_words, threshold)), "links")
-        parts = connected_components(links)
+    more = written(_links_of_open_keys(members, sets_of, threshold), "more-links")
+    if not more.isEmpty():
+        parts = connected_components(links.unionByName(more))
 
     smallest = classes.join(parts.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
     groups = smallest.groupBy("component").agg(F.min("first").alias("component_id"))
