@@ -135,7 +135,7 @@ def run_merge_registration_updates(spark: SparkSession, tables: str,
 
     t = Tables(spark, tables)
     store = RegistrationStore(spark, output_dir(spark, "merge_registration_updates", out, tables))
-    store.initialize(t.registrations)
+    store.load(t.registrations)
     store.upsert(feed_records(t.registration_feed))
     return store.read()
 

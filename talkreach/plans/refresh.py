@@ -1,11 +1,11 @@
 """Incremental refresh of the stored county-and-talk attendance table.
 
-State lives under one folder: the bucketed registration store, its
-attendance partials per bucket, and a log of applied feed pages. A refresh
-applies only pages missing from the log, rewrites the registration buckets
-they touch and recomputes only those buckets' partials; the attendance table
-is the sum of the partials. The log is written last, so a stop before it
-simply re-applies the same pages, which changes nothing.
+State lives under one folder: the registration store with its attendance
+view, and a log of applied feed pages. A refresh applies only pages missing
+from the log. For the registrations they change, it takes the old versions
+out of their groups and adds the new ones to theirs; no other group is
+written or computed. The log is written last, so a stop before it simply
+re-applies the same pages, which changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +14,14 @@ from talkreach.sources.feed import feed_records
 from talkreach.sources.shared import output_dir
 from talkreach.sources.tables import Tables
 from talkreach.streaming.store import RegistrationStore, read_or_none
-from talkreach.streaming.views import attendance_partial
+from talkreach.streaming.views import attendance
 
 
 def refresh_attendance(spark: SparkSession, folder: str, registrations: DataFrame,
                        pages: DataFrame, zip_county: DataFrame, county_fips: DataFrame) -> DataFrame:
     store = RegistrationStore(spark, f"{folder}/store",
-                              partials=[attendance_partial(zip_county, county_fips)])
-    store.initialize(registrations)
+                              [attendance(zip_county, county_fips)])
+    store.load(registrations)
     log_path = f"{folder}/applied_pages"
     applied = read_or_none(spark, log_path, "response_id bigint")
     fresh = pages if applied is None else pages.join(applied, "response_id", "left_anti")

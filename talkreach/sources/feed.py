@@ -1,10 +1,9 @@
 """Saved pages of the CRM registration feed.
 
 A page is valid when its HTTP status is 200 and its body is a JSON object
-whose ``value`` member is an array. Each body is parsed once with a fixed
-record schema (every member read as text, so numbers sent as text or as
-numbers both survive); a corrupt-record column separates cut-off or
-malformed bodies. Valid pages flatten into typed rows; the rest go to
+whose ``value`` member is an array. Records are parsed with a fixed schema
+(every member read as text, so numbers sent as text or as numbers both
+survive). Valid pages flatten into typed rows; the rest go to
 quarantine with a reason.
 """
 
@@ -30,40 +29,42 @@ RECORD_MEMBERS = (
 )
 
 _RECORD = ", ".join(f"{member}: string" for _, member in RECORD_MEMBERS)
-PAGE_SCHEMA = f"value array<struct<{_RECORD}>>, _corrupt_record string"
+PAGE_SCHEMA = "value array<string>"
 
 REGISTRATION_COLUMNS = [name for name, _ in RECORD_MEMBERS]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Adds ``page`` (parsed body), ``valid`` and ``reason`` (null if valid)."""
-    parsed = F.from_json(
-        F.col("body"), PAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-    )
-    df = pages.withColumn("page", parsed)
+    # A parser stops behind the first value. Put in a list before a mark, a body
+    # with anything after its value loses the mark or adds an element.
+    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')), "array<string>")
+    whole = F.when((F.size(listed) == 2) & (F.try_element_at(listed, F.lit(2)) == "end"), F.try_element_at(listed, F.lit(1)))
+    df = pages.withColumn("_whole", whole).withColumn("page", F.from_json("_whole", PAGE_SCHEMA))
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200),
                F.concat(F.lit("http status "), F.coalesce(F.col("http_status").cast("string"), F.lit("NA"))))
         .when(F.col("body").isNull(), F.lit("missing body"))
-        .when(F.col("page._corrupt_record").isNotNull(), F.lit("malformed json"))
+        .when(F.col("_whole").isNull(), F.lit("malformed json"))
         .when(F.col("page.value").isNull(), F.lit("no value array"))
     )
-    return df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    return df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("_whole")
 
 
 def _whole_number(text):
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def page_records(parsed: DataFrame) -> DataFrame:
     """One typed row per record of a valid page, copies included.
 
-    ``record_index`` is the 1-based position in ``value``; an empty array
-    gives no rows.
+    ``record_index`` is the 1-based position in ``value``; an empty array and
+    members that are no objects give no rows.
     """
-    valid = parsed.where(F.col("valid")).select(
-        "response_id", "fetched_at", F.posexplode("page.value").alias("pos", "r")
+    texts = parsed.where(F.col("valid")).select(
+        "response_id", "fetched_at", F.posexplode("page.value").alias("pos", "text")
     )
+    valid = texts.where("text like '{%'").withColumn("r", F.from_json("text", f"struct<{_RECORD}>"))
     r = F.col("r")
     return valid.select(
         "response_id",

@@ -62,6 +62,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def table_stream(spark: SparkSession, path: str, name: str, files_per_batch: int = 16) -> DataFrame:
+    """Stream of table ``name`` from ``path``, which may be one file or a folder of part files.
+
+    The last letter stands in brackets, as a pattern: a file source takes a
+    single file only by a pattern, and a pattern fits a folder as well.
+    """
+    path = path.rstrip("/")
+    return (
+        spark.readStream.schema(SCHEMAS[name])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{path[:-1]}[{path[-1]}]")
+    )
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, folder).registrations``."""
 

@@ -10,17 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkreach.functions import utc_date
-from talkreach.sources.tables import SCHEMAS
-
-
-def donation_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                    files_per_batch: int = 16) -> DataFrame:
-    return (
-        spark.readStream.schema(SCHEMAS["donations"])
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+from talkreach.sources.shared import output_dir
+from talkreach.sources.tables import table_path, table_stream
 
 
 def running_totals(gifts: DataFrame) -> DataFrame:
@@ -31,10 +22,12 @@ def running_totals(gifts: DataFrame) -> DataFrame:
 
 
 def stream_donation_totals(spark: SparkSession, tables: str, state_dir: str,
-                           folder: str | None = None, pattern: str | None = None) -> DataFrame:
-    """Runs the stream over all landed gift files; returns the totals table."""
-    if folder is None:
-        folder, _, pattern = f"{tables.rstrip('/')}/donations.parquet".rpartition("/")
+                           gifts: str | None = None) -> DataFrame:
+    """Runs the stream over all landed gift files; returns the totals table.
+
+    ``gifts`` is the file or folder where gift lines land, by default the donations table.
+    """
+    landed = table_stream(spark, gifts or table_path(tables, "donations"), "donations")
     out = f"{state_dir}/totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -45,7 +38,7 @@ def stream_donation_totals(spark: SparkSession, tables: str, state_dir: str,
         ).write.mode("overwrite").parquet(out)
 
     query = (
-        running_totals(donation_stream(spark, folder, pattern or "*.parquet"))
+        running_totals(landed)
         .writeStream.outputMode("complete")
         .foreachBatch(write)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -57,6 +50,4 @@ def stream_donation_totals(spark: SparkSession, tables: str, state_dir: str,
 
 
 def run_stream_donation_totals(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    from talkreach.sources.shared import output_dir
-
     return stream_donation_totals(spark, tables, output_dir(spark, "stream_donation_totals", out, tables))

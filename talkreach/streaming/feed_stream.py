@@ -1,42 +1,30 @@
 """Registration feed pages applied as a stream.
 
-Pages land as Parquet files in a folder. A file-source stream picks them up
+Pages land as Parquet files. A file-source stream picks them up
 (``maxFilesPerTrigger`` bounds a micro-batch) and ``foreachBatch`` validates
-each batch, quarantines bad pages under the batch id, and upserts records
-into the bucketed registration store. The query's checkpoint records which
-files were applied; a replayed batch only re-applies idempotent upserts and
-rewrites its own quarantine partition, so a stop at any point neither loses
-nor double-applies pages. Derived results are refreshed from the store.
+each batch, quarantines bad pages under the batch id, and merges records into
+the registration store. The query's checkpoint records which files were
+applied; a replayed batch merges records that change nothing and rewrites its
+own quarantine partition, so a stop at any point neither loses nor
+double-applies pages. Live results are views of the store, which change with
+the same commit.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkreach.plans.households import households_by_city
 from talkreach.sources.feed import page_records, parse_pages, quarantined_pages
-from talkreach.sources.sinks import write_report
-from talkreach.sources.tables import SCHEMAS, read_table
+from talkreach.sources.shared import output_dir
+from talkreach.sources.tables import read_table, table_path, table_stream
 from talkreach.streaming.store import RegistrationStore
-from talkreach.streaming.views import event_counts_partial
+from talkreach.streaming.views import city_households, event_counts
 
 
-def feed_page_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                     files_per_batch: int = 16) -> DataFrame:
-    """Streaming DataFrame of feed pages landing in ``folder``."""
-    return (
-        spark.readStream.schema(SCHEMAS["registration_feed"])
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
-
-
-def apply_feed_stream(spark: SparkSession, pages: DataFrame, store: RegistrationStore,
-                      state_dir: str, after_batch=None) -> None:
+def apply_feed_stream(pages: DataFrame, store: RegistrationStore, state_dir: str) -> None:
     """Runs the stream until no input is left (``availableNow``)."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_pages(batch.orderBy("fetched_at", "response_id")).persist()
+        parsed = parse_pages(batch).persist()
         try:
             (
                 quarantined_pages(parsed).withColumn("batch_id", F.lit(batch_id))
@@ -46,8 +34,6 @@ def apply_feed_stream(spark: SparkSession, pages: DataFrame, store: Registration
             store.upsert(page_records(parsed))
         finally:
             parsed.unpersist()
-        if after_batch is not None:
-            after_batch(store)
 
     query = (
         pages.writeStream.foreachBatch(apply_batch)
@@ -58,69 +44,41 @@ def apply_feed_stream(spark: SparkSession, pages: DataFrame, store: Registration
     query.awaitTermination()
 
 
-def _split(feed_path: str):
-    folder, _, name = feed_path.rstrip("/").rpartition("/")
-    return folder, name
+def current_store(spark: SparkSession, tables: str, state_dir: str, feed: str | None = None, views=()) -> RegistrationStore:
+    """The registration store after all landed feed pages.
+
+    ``feed`` is the file or folder where pages land, by default the feed table.
+    """
+    store = RegistrationStore(spark, f"{state_dir}/store", views)
+    store.load(read_table(spark, tables, "registrations"))
+    pages = table_stream(spark, feed or table_path(tables, "registration_feed"), "registration_feed")
+    apply_feed_stream(pages, store, state_dir)
+    return store
 
 
-def stream_registration_feed(spark: SparkSession, tables: str, state_dir: str,
-                             feed_folder: str | None = None, pattern: str | None = None) -> DataFrame:
+def stream_registration_feed(spark: SparkSession, tables: str, state_dir: str, feed: str | None = None) -> DataFrame:
     """Applies all landed feed pages to the registrations table; returns it."""
-    if feed_folder is None:
-        feed_folder, pattern = _split(f"{tables.rstrip('/')}/registration_feed.parquet")
-    store = RegistrationStore(spark, f"{state_dir}/store")
-    store.initialize(read_table(spark, tables, "registrations"))
-    apply_feed_stream(spark, feed_page_stream(spark, feed_folder, pattern or "*.parquet"), store, state_dir)
-    return store.read()
-
-
-def live_event_registrations(spark: SparkSession, tables: str, state_dir: str,
-                             feed_folder: str | None = None, pattern: str | None = None) -> DataFrame:
-    """Per-talk registrations and guests, refreshed per batch from bucket partials."""
-    if feed_folder is None:
-        feed_folder, pattern = _split(f"{tables.rstrip('/')}/registration_feed.parquet")
-    store = RegistrationStore(spark, f"{state_dir}/store", partials=[event_counts_partial()])
-    store.initialize(read_table(spark, tables, "registrations"))
-    apply_feed_stream(spark, feed_page_stream(spark, feed_folder, pattern or "*.parquet"), store, state_dir)
-    return store.result("event_counts")
-
-
-def live_households_by_city(spark: SparkSession, tables: str, state_dir: str,
-                            feed_folder: str | None = None, pattern: str | None = None) -> DataFrame:
-    """City household counts, rewritten after each batch from the store.
-
-    Distinct households do not add up over registration buckets, so each
-    refresh recounts them from the store (one distinct and one aggregation).
-    """
-    if feed_folder is None:
-        feed_folder, pattern = _split(f"{tables.rstrip('/')}/registration_feed.parquet")
-    zip_codes = read_table(spark, tables, "zip_codes")
-    report = f"{state_dir}/households_by_city"
-    store = RegistrationStore(spark, f"{state_dir}/store")
-    store.initialize(read_table(spark, tables, "registrations"))
+    return current_store(spark, tables, state_dir, feed).read()
 
-    def refresh(s: RegistrationStore) -> None:
-        write_report(households_by_city(s.read(), zip_codes), report)
 
-    refresh(store)
-    apply_feed_stream(spark, feed_page_stream(spark, feed_folder, pattern or "*.parquet"), store,
-                      state_dir, after_batch=refresh)
-    return spark.read.parquet(report)
+def live_event_registrations(spark: SparkSession, tables: str, state_dir: str, feed: str | None = None) -> DataFrame:
+    """Per-talk registrations and guests."""
+    return current_store(spark, tables, state_dir, feed, [event_counts()]).result("event_counts")
 
 
-def run_stream_registration_feed(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    from talkreach.sources.shared import output_dir
+def live_households_by_city(spark: SparkSession, tables: str, state_dir: str, feed: str | None = None) -> DataFrame:
+    """City household counts."""
+    view = city_households(read_table(spark, tables, "zip_codes"))
+    return current_store(spark, tables, state_dir, feed, [view]).result("households")
+
 
+def run_stream_registration_feed(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     return stream_registration_feed(spark, tables, output_dir(spark, "stream_registration_feed", out, tables))
 
 
 def run_live_event_registrations(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    from talkreach.sources.shared import output_dir
-
     return live_event_registrations(spark, tables, output_dir(spark, "live_event_registrations", out, tables))
 
 
 def run_live_households_by_city(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    from talkreach.sources.shared import output_dir
-
     return live_households_by_city(spark, tables, output_dir(spark, "live_households_by_city", out, tables))

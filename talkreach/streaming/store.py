@@ -1,19 +1,20 @@
 """A registrations table kept current by upserts, without a table format.
 
-The table is Parquet partitioned by ``bucket = pmod(xxhash64(id), B)``. An
-upsert reads only the buckets its records touch (a broadcast semi-join lets
-Spark prune the other partitions), picks each registration's best version
-and rewrites just those buckets with dynamic partition overwrite. Rows keep
-their provenance (feed or table, fetch time, page, position), so a later
-upsert ranks them exactly as one merge over all pages would. Upserts are
-idempotent: applying the same records again rewrites the same rows, which is
-what makes a replayed micro-batch or a rerun after a stop safe.
-
-Derived tables that add up over registrations (per-talk counts, county
-attendance) are kept as per-bucket partials: after an upsert only the
-touched buckets' partials are recomputed, from the table itself.
+The table is a list of commits. A commit is a folder with the registrations
+that an upsert changed, and for each view of the table the signed change that
+they make to its groups: what their old versions counted is taken away, what
+the new ones count is added. Nothing that was written before is touched.
+
+A commit counts once a small manifest names it, which is written last. A stop
+at any point leaves the last manifest and all it names as they were, and the
+next run starts from there. Applying the same records again changes no
+registration and so commits nothing. When commits become many, the next one
+folds them into a single folder.
 """
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,21 +22,18 @@ from talkreach.operators.versions import latest_versions
 from talkreach.plans.feed import as_versions, version_order
 from talkreach.sources.feed import REGISTRATION_COLUMNS
 
-DEFAULT_BUCKETS = 64
+MOST_COMMITS = 40
 
 STORE_SCHEMA = (
     "registration_id bigint, constituent_id bigint, event_name string, event_start_date string, "
     "number_of_guests bigint, address_line1 string, address_city string, address_state string, "
     "address_zip string, address_country string, registered_at timestamp, modified_at timestamp, "
-    "_from_feed boolean, fetched_at timestamp, response_id bigint, record_index int, bucket int"
+    "_from_feed boolean, fetched_at timestamp, response_id bigint, record_index int"
 )
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 def read_or_none(spark: SparkSession, path: str, schema: str):
+    """The Parquet table at ``path``, or None if there is none."""
     try:
         df = spark.read.schema(schema).parquet(path)
         df.limit(0).collect()
@@ -47,97 +45,119 @@ def read_or_none(spark: SparkSession, path: str, schema: str):
         raise
 
 
-def overwrite_buckets(df: DataFrame, path: str) -> None:
-    """Replaces the ``bucket`` partitions present in ``df``; others stay.
+class View:
+    """Sums over the table's registrations, kept by signed changes.
 
-    Rows are first hash-partitioned by bucket, so each bucket is written by
-    one task as one file instead of one small file per upstream task.
-    """
-    (
-        df.repartition(F.col("bucket"))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
-class BucketPartial:
-    """A derived table kept as per-bucket partial rows.
-
-    ``compute(rows)`` maps store rows (with ``bucket``) to partial rows that
-    keep ``bucket``; ``empty`` gives one placeholder row per bucket so that a
-    bucket whose partials vanish is still rewritten. ``combine(partials)``
-    adds the partials up into the result.
+    ``parts(rows)`` groups registrations by ``keys`` with additive columns
+    ``sums``; ``finish(groups)`` makes the result of the added-up groups.
+    ``sums[0]`` counts rows: a group that has none left disappears.
     """
 
-    def __init__(self, name, compute, placeholder, combine, schema):
+    def __init__(self, name, keys, sums, parts, finish):
         self.name = name
-        self.compute = compute
-        self.placeholder = placeholder
-        self.combine = combine
-        self.schema = schema
+        self.keys = list(keys)
+        self.sums = list(sums)
+        self.parts = parts
+        self.finish = finish
+
+    def signed(self, rows: DataFrame, sign: int) -> DataFrame:
+        return self.parts(rows).select(
+            *self.keys, *[(F.coalesce(F.col(c), F.lit(0)) * sign).cast("bigint").alias(c) for c in self.sums])
+
+    def added_up(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*self.keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in self.sums])
 
 
 class RegistrationStore:
-    """Registrations table under ``folder`` with upserts and partials."""
+    """Registrations table under ``folder`` with upserts and views."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS,
-                 partials=()):
+    def __init__(self, spark: SparkSession, folder: str, views=()):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.table_path = f"{self.folder}/table"
-        self.buckets = buckets
-        self.partials = list(partials)
-
-    def _table(self):
-        return read_or_none(self.spark, self.table_path, STORE_SCHEMA)
-
-    def initialize(self, registrations: DataFrame) -> None:
-        """Loads ``registrations`` (latest version per id) unless the table
-        already exists; a rerun after a stop keeps the stored state."""
-        if self._table() is None:
-            rows = latest_versions(as_versions(registrations, False), "registration_id", version_order())
-            overwrite_buckets(rows.withColumn("bucket", bucket_of("registration_id", self.buckets)),
-                              self.table_path)
-        for partial in self.partials:
-            if read_or_none(self.spark, self._partial_path(partial), partial.schema) is None:
-                self._refresh(partial, None)
-
-    def upsert(self, records: DataFrame) -> list:
-        """Applies feed records; returns the bucket numbers it rewrote."""
-        incoming = as_versions(records, True).withColumn(
-            "bucket", bucket_of("registration_id", self.buckets)
-        )
-        touched_df = incoming.select("bucket").distinct()
-        touched = sorted(r["bucket"] for r in touched_df.collect())
-        if not touched:
-            return touched
-        existing = self._table().join(F.broadcast(touched_df), "bucket", "left_semi")
-        merged = latest_versions(existing.unionByName(incoming), "registration_id", version_order())
-        overwrite_buckets(merged, self.table_path)
-        for partial in self.partials:
-            self._refresh(partial, touched)
-        return touched
-
-    def _partial_path(self, partial: BucketPartial) -> str:
-        return f"{self.folder}/partials/{partial.name}"
-
-    def _refresh(self, partial: BucketPartial, touched) -> None:
-        rows = self._table()
-        buckets = range(self.buckets) if touched is None else touched
-        marks = self.spark.createDataFrame([(b,) for b in buckets], "bucket int")
-        if touched is not None:
-            rows = rows.join(F.broadcast(marks), "bucket", "left_semi")
-        fresh = partial.compute(rows).unionByName(partial.placeholder(marks))
-        overwrite_buckets(fresh, self._partial_path(partial))
+        self.views = list(views)
+
+    def commits(self) -> list:
+        """Names of the folders that make up the table, by the last manifest."""
+        try:
+            rows = self.spark.read.text(f"{self.folder}/manifests/*").collect()
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
+        states = [json.loads(r[0]) for r in rows]
+        return max(states, key=lambda s: s["number"])["commits"] if states else []
+
+    def _part(self, commits: list, name: str) -> DataFrame | None:
+        """Table ``name`` of the given commits together."""
+        if not commits:
+            return None
+        return self.spark.read.parquet(*[f"{self.folder}/commits/{c}/{name}" for c in commits])
+
+    def _publish(self, commits: list, number: int) -> None:
+        state = self.spark.createDataFrame([(json.dumps({"number": number, "commits": commits}),)], "state string")
+        state.coalesce(1).write.text(f"{self.folder}/manifests/{number:09d}-{uuid.uuid4().hex}")
+
+    def _last_number(self) -> int:
+        rows = self.spark.read.text(f"{self.folder}/manifests/*").collect()
+        return max(json.loads(r[0])["number"] for r in rows)
+
+    def apply(self, versions: DataFrame) -> bool:
+        """Merges registration versions (see ``as_versions``) and says whether that changed anything."""
+        commits = self.commits()
+        stored = self._part(commits, "rows")
+        new = latest_versions(versions, "registration_id", version_order()).withColumn("_new", F.lit(True))
+        name = uuid.uuid4().hex
+        path = f"{self.folder}/commits/{name}"
+        if stored is None:
+            new.drop("_new").write.parquet(f"{path}/rows")
+            old = None
+        else:
+            ids = versions.select("registration_id").distinct()
+            held = latest_versions(stored.join(ids, "registration_id", "left_semi"), "registration_id", version_order())
+            # Of equal versions the stored one stays, so applying records again changes nothing.
+            both = held.withColumn("_new", F.lit(False)).unionByName(new)
+            best = latest_versions(both, "registration_id", [*version_order(), F.col("_new").asc()])
+            best.where("_new").drop("_new").write.parquet(f"{path}/rows")
+            old = held
+        changed = self.spark.read.parquet(f"{path}/rows")
+        if stored is not None and changed.isEmpty():
+            return False
+        for view in self.views:
+            change = view.signed(changed, 1)
+            if old is not None:
+                change = change.unionByName(view.signed(old.join(changed.select("registration_id"), "registration_id", "left_semi"), -1))
+            nothing = " and ".join(f"{c} = 0" for c in view.sums)
+            view.added_up(change).where(f"not ({nothing})").write.parquet(f"{path}/{view.name}")
+        number = self._last_number() + 1 if commits else 1
+        commits = [*commits, name]
+        if len(commits) > MOST_COMMITS:
+            commits = [self._folded(commits)]
+        self._publish(commits, number)
+        return True
+
+    def _folded(self, commits: list) -> str:
+        """A new folder with what all the commits hold together."""
+        name = uuid.uuid4().hex
+        latest_versions(self._part(commits, "rows"), "registration_id", version_order()).write.parquet(f"{self.folder}/commits/{name}/rows")
+        for view in self.views:
+            view.added_up(self._part(commits, view.name)).write.parquet(f"{self.folder}/commits/{name}/{view.name}")
+        return name
+
+    def load(self, registrations: DataFrame) -> bool:
+        """Merges the rows of the registrations table; those the store has already change nothing."""
+        return self.apply(as_versions(registrations, False))
+
+    def upsert(self, records: DataFrame) -> bool:
+        """Merges feed records."""
+        return self.apply(as_versions(records, True))
 
     def read(self) -> DataFrame:
         """Current registrations (one row per registration_id)."""
-        return self._table().select(*REGISTRATION_COLUMNS)
-
-    def result(self, partial_name: str) -> DataFrame:
-        """The combined result of a registered partial."""
-        partial = next(p for p in self.partials if p.name == partial_name)
-        stored = self.spark.read.schema(partial.schema).parquet(self._partial_path(partial))
-        return partial.combine(stored)
+        rows = self._part(self.commits(), "rows")
+        return latest_versions(rows, "registration_id", version_order()).select(*REGISTRATION_COLUMNS)
+
+    def result(self, name: str) -> DataFrame:
+        """The present result of a view."""
+        view = next(v for v in self.views if v.name == name)
+        groups = view.added_up(self._part(self.commits(), name))
+        return view.finish(groups.where(F.col(view.sums[0]) > 0))

@@ -1,71 +1,41 @@
-"""Derived tables maintained next to the registration store."""
+"""Views maintained next to the registration store."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkreach.functions import floor_at
+from talkreach.operators.households import HOUSEHOLD, domestic, with_zip5
 from talkreach.plans.attendance import attendance_parts, finish_attendance
+from talkreach.plans.households import count_by_city
 from talkreach.plans.registrations import clean_columns
-from talkreach.streaming.store import BucketPartial
+from talkreach.streaming.store import View
 
 
-def event_counts_partial() -> BucketPartial:
+def event_counts() -> View:
     """Per-talk registrations and guests (below 1 counted as 1)."""
 
-    def compute(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("bucket", "event_name").agg(
-            F.count(F.lit(1)).alias("registrations"),
-            F.sum(floor_at("number_of_guests")).alias("participants"),
-        )
+    def parts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("event_name").agg(
+            F.count(F.lit(1)).alias("registrations"), F.sum(floor_at("number_of_guests")).alias("participants"))
 
-    def placeholder(marks: DataFrame) -> DataFrame:
-        return marks.select(
-            "bucket", F.lit(None).cast("string").alias("event_name"),
-            F.lit(0).cast("bigint").alias("registrations"), F.lit(None).cast("bigint").alias("participants"),
-        )
+    return View("event_counts", ["event_name"], ["registrations", "participants"], parts, lambda groups: groups)
 
-    def combine(partials: DataFrame) -> DataFrame:
-        return (
-            partials.where(F.col("registrations") > 0)
-            .groupBy("event_name")
-            .agg(
-                F.sum("registrations").cast("bigint").alias("registrations"),
-                F.coalesce(F.sum("participants"), F.lit(0)).cast("bigint").alias("participants"),
-            )
-        )
 
-    schema = "event_name string, registrations bigint, participants bigint, bucket int"
-    return BucketPartial("event_counts", compute, placeholder, combine, schema)
+def attendance(zip_county: DataFrame, county_fips: DataFrame) -> View:
+    """County-and-talk attendance (rows, known guest counts, guests)."""
 
+    def parts(rows: DataFrame) -> DataFrame:
+        return attendance_parts(rows.select(*clean_columns()), zip_county, county_fips)
 
-def attendance_partial(zip_county: DataFrame, county_fips: DataFrame) -> BucketPartial:
-    """County-and-talk attendance partial sums (rows, known guests, total)."""
+    keys = ["id", "county", "state", "event", "date"]
+    return View("attendance", keys, ["rows", "known", "total"], parts, finish_attendance)
 
-    def compute(rows: DataFrame) -> DataFrame:
-        clean = rows.select("bucket", *clean_columns())
-        return attendance_parts(clean, zip_county, county_fips, ["bucket"])
 
-    def placeholder(marks: DataFrame) -> DataFrame:
-        return marks.select(
-            "bucket",
-            *[F.lit(None).cast(t).alias(c) for c, t in (
-                ("id", "string"), ("county", "string"), ("state", "string"),
-                ("event", "string"), ("date", "date"))],
-            F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("known"),
-            F.lit(None).cast("bigint").alias("total"),
-        )
+def city_households(zip_codes: DataFrame) -> View:
+    """Households per city: a household counts while it has a registration."""
 
-    def combine(partials: DataFrame) -> DataFrame:
-        live = partials.where(F.col("rows") > 0)
-        return finish_attendance(
-            live.groupBy("id", "county", "state", "event", "date").agg(
-                F.sum("rows").alias("rows"), F.sum("known").alias("known"),
-                F.try_sum("total").alias("total"),
-            )
-        )
+    def parts(rows: DataFrame) -> DataFrame:
+        return with_zip5(domestic(rows)).groupBy(*HOUSEHOLD).agg(F.count(F.lit(1)).alias("registrations"))
 
-    schema = (
-        "id string, county string, state string, event string, date date, rows bigint, "
-        "known bigint, total bigint, bucket int"
-    )
-    return BucketPartial("attendance", compute, placeholder, combine, schema)
+    return View("households", HOUSEHOLD, ["registrations"], parts,
+                lambda groups: count_by_city(groups.select(*HOUSEHOLD), zip_codes))
