@@ -26,11 +26,11 @@ def plain_decimal(c) -> Column:
 
 def plain_double(c, digits: int = 6) -> Column:
     """Double printed in plain notation without trailing zeros; infinities as
-    Inf and -Inf."""
+    Inf and -Inf; null stays null."""
     c = _col(c)
     return (
         F.when(c == F.lit(float("inf")), F.lit("Inf"))
         .when(c == F.lit(float("-inf")), F.lit("-Inf"))
         .when(F.isnan(c), F.lit("NaN"))
-        .otherwise(_strip_zeros(F.format_string(f"%.{digits}f", c)))
+        .when(c.isNotNull(), _strip_zeros(F.format_string(f"%.{digits}f", c)))
     )

@@ -22,7 +22,6 @@ they are broadcast after a size check and shuffled otherwise.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkreach.operators.lookups import bounded_broadcast
 from talkreach.settings import GRID_CELL_DEGREES
 
 _EDGE_INDEXES = "IF(size(r) < 2, array(), sequence(0, size(r) - 2))"
@@ -81,7 +80,7 @@ def points_in_polygons(points: DataFrame, shapes: DataFrame, point_key: str, sha
     it on its boundary. ``points`` has one row per ``point_key`` with non-null
     coordinates; ``shapes`` one row per ``shape_key`` with typed geometry."""
     parts = polygon_parts(shapes, shape_key, geometry)
-    index = bounded_broadcast(part_cells(parts, shape_key, cell))
+    index = part_cells(parts, shape_key, cell)
     pts = points.select(
         F.col(point_key), F.col(x).alias("px"), F.col(y).alias("py")
     ).where(F.col("px").isNotNull() & F.col("py").isNotNull())
@@ -94,7 +93,7 @@ def points_in_polygons(points: DataFrame, shapes: DataFrame, point_key: str, sha
         )
         .select(point_key, "px", "py", shape_key, "part")
     )
-    geoms = bounded_broadcast(parts.select(shape_key, "part", "rings"))
+    geoms = parts.select(shape_key, "part", "rings")
     tested = candidates.join(geoms, [shape_key, "part"]).where(
         F.expr(ON_BOUNDARY) | (F.expr(CROSSINGS) % 2 == 1)
     )

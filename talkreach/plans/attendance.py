@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkreach.functions import county_id
-from talkreach.operators.lookups import bounded_broadcast
 from talkreach.plans.registrations import clean_registrations, domestic_clean
 from talkreach.settings import HOME_COUNTRY
 from talkreach.sources.shared import output_dir
-from talkreach.sources.sinks import write_csv_report
+from talkreach.sources.sinks import write_csv_report, write_report
 from talkreach.plans.sql_fragments import CLEAN as _CLEAN
 from talkreach.plans.sql_fragments import CURRENT as _CURRENT
 from talkreach.sources.tables import Tables
@@ -44,10 +43,10 @@ def attendance_parts(clean: DataFrame, zip_county: DataFrame, county_fips: DataF
     """Additive attendance partials per (keys, id, county, state, event, date):
     ``rows``, ``known`` (rows with a guest count) and guest ``total``."""
     parts = zip_talk_partials(clean, home, keys)
-    xwalk = bounded_broadcast(
+    xwalk = (
         zip_county.select("zcta5", F.col("state").alias("state_code"), F.col("county").alias("county_code"))
     )
-    fips = bounded_broadcast(
+    fips = (
         county_fips.select(
             F.col("state_code").alias("f_state_code"),
             F.col("county_code").alias("f_county_code"),
@@ -131,8 +130,9 @@ def _attendance(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_attendance_by_county_event(spark: SparkSession, tables: str,
                                    out: str | None = None) -> DataFrame:
-    result = _attendance(spark, tables)
-    write_csv_report(result, output_dir(spark, "attendance_by_county_event", out, tables), attendance_order())
+    folder = output_dir(spark, "attendance_by_county_event", out, tables)
+    result = write_report(_attendance(spark, tables), f"{folder}/table")
+    write_csv_report(result, f"{folder}/csv", attendance_order())
     return result.orderBy(*attendance_order())
 
 

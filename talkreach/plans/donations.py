@@ -18,7 +18,6 @@ from talkreach.functions import (
     utc_date,
 )
 from talkreach.operators.aggregates import count_if, sum_or_zero_as
-from talkreach.operators.lookups import bounded_broadcast
 from talkreach.operators.versions import current_registrations, unique_by
 from talkreach.plans.viewing import talks_since
 from talkreach.settings import DONATION_SPREAD_LIMITS, DONATION_TOTAL_LIMITS, METRICS_CUTOFF

@@ -14,7 +14,7 @@ from talkreach.functions import address_key
 from talkreach.operators.aggregates import count_if
 from talkreach.operators.versions import current_registrations
 from talkreach.sources.shared import output_dir
-from talkreach.sources.sinks import write_geojson_lines
+from talkreach.sources.sinks import write_geojson_lines, write_report
 from talkreach.plans.sql_fragments import CURRENT as _CURRENT
 from talkreach.sources.tables import Tables
 
@@ -57,8 +57,9 @@ def geocode_coverage(registrations: DataFrame, address_points: DataFrame) -> Dat
 
 def run_participant_points(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, tables)
-    result = participant_points(t.registrations, t.address_points)
-    write_geojson_lines(result, output_dir(spark, "participant_points", out, tables))
+    folder = output_dir(spark, "participant_points", out, tables)
+    result = write_report(participant_points(t.registrations, t.address_points), f"{folder}/table")
+    write_geojson_lines(result, f"{folder}/geojson")
     return result
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from talkreach.functions import iso_event_date, month_start, title_case, trim_text
 from talkreach.operators.aggregates import count_if
 from talkreach.operators.households import HOUSEHOLD, distinct_households, domestic_rows
-from talkreach.operators.lookups import bounded_broadcast
 from talkreach.operators.versions import current_registrations
 from talkreach.plans.sql_fragments import CURRENT as _CURRENT
 from talkreach.plans.sql_fragments import DOMESTIC as _DOMESTIC
@@ -39,7 +38,7 @@ def zip_places(zip_codes: DataFrame) -> DataFrame:
 
 
 def _with_zip_place(hh: DataFrame, zip_codes: DataFrame) -> DataFrame:
-    places = bounded_broadcast(zip_places(zip_codes))
+    places = zip_places(zip_codes)
     return hh.join(places, hh["zip5"] == places["zipcode"], "left")
 
 
@@ -47,9 +46,13 @@ def households_by_city(registrations: DataFrame, zip_codes: DataFrame,
                        home: str = HOME_COUNTRY) -> DataFrame:
     """Households per city and state of their ZIP code (null when unknown),
     largest first."""
-    hh = _with_zip_place(households(registrations, home), zip_codes)
+    return count_by_city(households(registrations, home), zip_codes)
+
+
+def count_by_city(hh: DataFrame, zip_codes: DataFrame) -> DataFrame:
+    """Households, one row each, counted per city and state of their ZIP code."""
     return (
-        hh.groupBy(F.col("zip_city").alias("city"), F.col("zip_state").alias("state"))
+        _with_zip_place(hh, zip_codes).groupBy(F.col("zip_city").alias("city"), F.col("zip_state").alias("state"))
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.desc("n"), F.asc_nulls_last("city"), F.asc_nulls_last("state"))
     )
@@ -66,7 +69,7 @@ def households_by_zip(registrations: DataFrame, zip_codes: DataFrame,
                       home: str = HOME_COUNTRY) -> DataFrame:
     """Households per five-character ZIP, flagging ZIPs not in the directory."""
     counts = households(registrations, home).groupBy("zip5").agg(F.count(F.lit(1)).alias("n"))
-    known = bounded_broadcast(zip_codes.select("zipcode").distinct())
+    known = zip_codes.select("zipcode").distinct()
     return counts.join(known, counts["zip5"] == known["zipcode"], "left").select(
         "zip5", "n", F.col("zipcode").isNotNull().alias("in_lookup")
     )
@@ -102,7 +105,7 @@ def city_zip_mismatch(registrations: DataFrame, zip_codes: DataFrame,
     """Per ZIP state: households with a typed city, and those whose trimmed,
     upper-cased city differs from the ZIP directory's city."""
     hh = households(registrations, home).where(F.col("address_city").isNotNull())
-    places = bounded_broadcast(
+    places = (
         zip_codes.select("zipcode", F.col("city").alias("zip_city"), F.col("state").alias("zip_state"))
     )
     joined = hh.join(places, hh["zip5"] == places["zipcode"])

@@ -29,6 +29,3 @@ PLATFORMS = (
 
 # Grid cell size, in degrees, of the point-in-polygon join.
 GRID_CELL_DEGREES = 0.5
-
-# Lookup tables larger than this many rows are joined by shuffle, not broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000

@@ -1,6 +1,6 @@
 import datetime
 
-from talkreach.operators.components import connected_components
+from talkreach.operators.components import components_by_shared_keys, connected_components
 from talkreach.plans.attendance import attendance_by_county_event
 from talkreach.plans.households import households_by_city
 from talkreach.plans.registrations import clean_registrations, international_registrations
@@ -68,5 +68,17 @@ def test_connected_components_chain_and_singletons(spark):
     rows = [(1, "c1", None), (2, "c1", "addr-x"), (3, None, "addr-x"), (4, "c2", "addr-y"), (5, None, None),
             (6, "c3", "addr-y"), (0, None, "addr-z")]
     df = spark.createDataFrame(rows, "id long, c string, a string")
-    got = {r.id: r.component for r in connected_components(df, "id", ["c", "a"]).collect()}
+    got = {r.id: r.component for r in components_by_shared_keys(df, "id", ["c", "a"]).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 6: 4, 5: 5, 0: 0}
+
+
+def test_a_long_chain_is_one_component(spark):
+    links = spark.range(0, 300).selectExpr("id * 8 % 301 AS a", "(id + 1) * 8 % 301 AS b")
+    got = connected_components(links).collect()
+    assert len(got) == 301 and {r.component for r in got} == {0}
+
+
+def test_components_ignore_loops_repeats_and_nulls(spark):
+    links = spark.createDataFrame([(5, 5), (3, 2), (2, 3), (3, 2), (None, 1), (9, 2)], "a long, b long")
+    assert {r.node: r.component for r in connected_components(links).collect()} == {2: 2, 3: 2, 9: 2}
+    assert connected_components(links.limit(0)).collect() == []
