@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from talkreach.llm.text import U64, WHITE_SPACE, _Powers, byte_values, mix, ragged
 
-TABLE_PARTS = 1_000_000
+TABLE_PARTS = 2_000_000
 SLOT_BITS = 22
 PUNCTUATION = np.zeros(256, bool)
 PUNCTUATION[list(b".,!?;:|*$%&#")] = True
