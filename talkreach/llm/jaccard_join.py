@@ -34,6 +34,7 @@ from talkreach.operators.components import connected_components
 
 ID_BITS = U64(12)  # a shingle's id is the upper 52 bits of its hash; the lower bits hold its row meanwhile
 GROUP_SETS = 1024  # of one key, so many sets are compared at once
+WHOLE_SETS = 512  # sets with more shingles are first compared by a part of them
 NEIGHBOURHOODS = 16  # of so many segments, one also indexes its one-deletion neighbourhood
 
 
@@ -214,12 +215,24 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFra
     return both.select("a", "b", "ids_a", "ids_b").mapInArrow(run, "a long, b long")
 
 
-def links_within(sets: list[np.ndarray], part: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
-    """Similar sets of different parts, as few links as join those parts.
+def first_shingles(sizes):
+    """Sets of these sizes are cut to the ids below this bound: all ids, or half, a quarter, ... of them."""
+    halvings = np.maximum(0, np.ceil(np.log2(np.maximum(sizes, 1) / WHOLE_SETS))).astype(int)
+    return (1 << 52) >> halvings
+
+
+def links_within(sets: list[np.ndarray], whole: np.ndarray, part: np.ndarray, threshold: int):
+    """Pairs of sets of different parts, and whether they are known to be similar.
+
+    ``sets`` are cut by ``first_shingles`` and ``whole`` has their full sizes. Uncut
+    sets give links, as few as join their parts. Cut ones give the pairs that
+    don't already differ too much in what is there.
 
     Shared shingles of all pairs are counted at once, as a product of the matrix
     of sets and shingles with itself; shingles of one set alone don't matter.
     """
+    bound = int(first_shingles(whole).min())
+    sets = [s[:np.searchsorted(s, U64(bound))] for s in sets]
     sizes = np.array([len(s) for s in sets])
     ids = np.concatenate(sets)
     row = np.repeat(np.arange(len(sets)), sizes)
@@ -236,12 +249,17 @@ def links_within(sets: list[np.ndarray], part: np.ndarray, threshold: int) -> tu
         some = np.zeros((len(sets), min(4096, int(column.max()) + 1 - k)), np.float32)
         some[row[a:b], column[a:b] - k] = 1
         shared += some @ some.T
-    left, right = np.nonzero((100 + threshold) * shared >= threshold * (sizes[:, None] + sizes))
-    apart = part[left] < part[right]
-    left, right = left[apart], right[apart]
+    sure = bound == 1 << 52
+    if sure:
+        near = (100 + threshold) * shared >= threshold * (sizes[:, None] + sizes)
+    else:
+        near = sizes[:, None] + sizes - 2 * shared <= most_different(whole[:, None], whole, threshold)
+    left, right = np.nonzero(near & (part[:, None] < part))
+    if not sure:
+        return left, right, sure
     number = np.unique(part, return_inverse=True)[1]
     once = np.unique(number[left] * len(sets) + number[right], return_index=True)[1]
-    return left[once], right[once]
+    return left[once], right[once], sure
 
 
 def _links_of_open_keys(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
@@ -257,18 +275,30 @@ def _links_of_open_keys(members: DataFrame, sets: DataFrame, threshold: int) ->
     groups = groups.groupBy("same", "n").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / GROUP_SETS).alias("blocks"))
     own = F.pmod(F.xxhash64("name"), F.col("blocks"))
     cells = members.join(groups, "key").select("key", "name", "part", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-    cells = cells.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "name", "part").join(sets, "name")
+    cells = cells.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "name", "part")
+
+    def cut(batches):
+        for batch in batches:
+            ids = [np.frombuffer(x.as_buffer(), U64) for x in batch.column(1)]
+            sizes = np.array([len(x) for x in ids], np.int64)
+            some = [x[:np.searchsorted(x, U64(b))].tobytes() for x, b in zip(ids, first_shingles(sizes).tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(some, pa.binary())], ["name", "whole", "ids"])
 
     def run(batches):
-        for cell, name, part, ids in _runs(batches, 4):
+        for cell, name, part, whole, ids in _runs(batches, 5):
             cuts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
             for a, b in zip(cuts[:-1], cuts[1:]):
-                left, right = links_within([np.frombuffer(x, U64) for x in ids[a:b]], part[a:b], threshold)
+                left, right, sure = links_within([np.frombuffer(x, U64) for x in ids[a:b]], whole[a:b], part[a:b], threshold)
                 if len(left):
-                    yield pa.RecordBatch.from_arrays([pa.array(name[a:b][left]), pa.array(name[a:b][right])], ["a", "b"])
-
-    placed = cells.select("cell", "name", "part", "ids").repartition("cell").sortWithinPartitions("cell")
-    return placed.mapInArrow(run, "a long, b long")
+                    x, y = name[a:b][left], name[a:b][right]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(np.full(len(x), sure))], ["a", "b", "sure"])
+
+    placed = cells.join(sets.mapInArrow(cut, "name long, whole long, ids binary"), "name").select("cell", "name", "part", "whole", "ids")
+    found = placed.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long, sure boolean")
+    found = written(found, "close-pairs")
+    open_pairs = found.where("not sure").select("a", "b").distinct()
+    return found.where("sure").select("a", "b").unionByName(_similar_pairs(open_pairs, sets, threshold))
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: int = 80) -> DataFrame:

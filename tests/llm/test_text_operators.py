@@ -46,6 +46,8 @@ def test_similarity_join_equals_all_pairs(docs_of, words, size, threshold):
             for j in range(k):
                 copy[(j * 37 + k) % n] = "zz"
             texts.append(" ".join(copy))
+    chapter = words(900)  # long texts that share most, but not enough, of their words
+    texts += [f"{chapter} {words(150 + 12 * k)}" for k in range(12)]
     passage = words(60)
     texts += [f"{passage} {words(k)}" for k in range(3, 30)] + [texts[20], texts[20].upper()]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs_of(texts), size, threshold).collect()}
