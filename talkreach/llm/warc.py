@@ -8,10 +8,11 @@ which name the first and carry the payload's digest and length.
 
 Files are written by Spark's text writer, one record of that writer for each
 archive file, with the blank line that ends a WARC record as its line end. So
-the files are plain WARC 1.1, lie wherever Spark can write, and stay below a
-bounded size.
+the files are WARC 1.1, compressed by gzip, lie wherever Spark can write, and
+stay below a bounded size.
 """
 
+import gzip
 import hashlib
 
 import pyarrow as pa
@@ -60,13 +61,17 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 100, date:
 
     The payload is the html in UTF-8, empty if null. Of equal payloads of at
     least ``least_revisit`` bytes the one with the smallest page_id is stored.
-    page_id names a capture: of rows that repeat one, the first by html counts.
+    page_id names a capture: of rows that repeat one, the first by digest counts.
     Other columns are ignored.
     """
     html = F.coalesce("html", F.lit(""))
-    own = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
-    own = own.groupBy("page_id").agg(F.min(F.struct("html", "url", "digest")).alias("v")).select("page_id", "v.*")
-    sized = own.where(F.octet_length("html") >= least_revisit).select("page_id", "digest")
+    digest = F.sha2(html, 256).alias("digest")
+    own = pages.select("page_id", digest, "url", html.alias("html"))
+    own = own.groupBy("page_id").agg(F.min(F.struct("digest", "url", "html")).alias("v")).select("page_id", "v.*")
+    # The same choice without payloads, so that those are shuffled once.
+    sized = pages.select("page_id", digest, F.octet_length(html).alias("size"))
+    sized = sized.groupBy("page_id").agg(F.min(F.struct("digest", "size")).alias("v")).select("page_id", "v.*")
+    sized = sized.where(F.col("size") >= least_revisit).select("page_id", "digest")
     first = sized.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     # Digests alone find the revisits, so a payload shared by very many pages is never gathered.
     again = sized.join(first, "digest").where("page_id > first").select("page_id", "first")
@@ -85,7 +90,7 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 100, date:
             yield pa.RecordBatch.from_arrays([pa.array([END.join(held)], pa.binary())], ["content"])
 
     files = captures.select("page_id", "url", "html", "digest", "first").mapInArrow(run, "content binary")
-    files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).option("lineSep", END.decode()).text(path)
+    files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).option("lineSep", END.decode()).text(path, compression="gzip")
 
 
 def _headers(block: bytes) -> dict[str, str]:
@@ -130,7 +135,7 @@ def parse_records(content: bytes, with_payload: bool = True):
 
 
 def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """Every record of the archive files under ``path``."""
+    """Every record of the archive files under ``path``, plain or compressed by gzip."""
     files = spark.read.format("binaryFile").load(path).where("length > 4").select("content")
     schema = pa.schema([(n, pa.string()) for n in ("record_id", "record_type", "concurrent_to", "refers_to", "uri", "date", "payload_digest")]
                        + [("payload_bytes", pa.int64()), ("payload", pa.binary()), ("fields", pa.map_(pa.string(), pa.string()))])
@@ -138,8 +143,10 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
     def run(batches):
         for batch in batches:
             for content in batch.column(0):
-                held, size = [], 0
-                for record in parse_records(content.as_buffer().to_pybytes(), with_payload):
+                held, size, content = [], 0, content.as_buffer().to_pybytes()
+                if content.startswith(b"\x1f\x8b"):
+                    content = gzip.decompress(content)
+                for record in parse_records(content, with_payload):
                     held.append(record)
                     size += 1000 + len(record["payload"] or b"")
                     if size >= BATCH_BYTES:
