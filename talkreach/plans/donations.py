@@ -140,6 +140,13 @@ def donations_by_payment_method(donations: DataFrame) -> DataFrame:
     )
 
 
+def donation_totals_by_appeal(donations: DataFrame) -> DataFrame:
+    """Gifts and money per talk date (null a date) and appeal, every gift line counted."""
+    return donations.groupBy(utc_date("event_date").alias("gift_date"), "appeal").agg(
+        F.count(F.lit(1)).alias("gifts"), sum_or_zero_as("donation_amount", MONEY).alias("total")
+    )
+
+
 def gift_receipt_lag(donations: DataFrame) -> DataFrame:
     """Days from talk to gift receipt: median and maximum per talk date."""
     gifts = dedupe_gift_lines(donations).where(F.col("event_date").isNotNull())
@@ -224,6 +231,10 @@ def run_donations_by_payment_method(spark: SparkSession, tables: str) -> DataFra
     return donations_by_payment_method(Tables(spark, tables).donations)
 
 
+def run_donation_totals_by_appeal(spark: SparkSession, tables: str) -> DataFrame:
+    return donation_totals_by_appeal(Tables(spark, tables).donations)
+
+
 def run_gift_receipt_lag(spark: SparkSession, tables: str) -> DataFrame:
     return gift_receipt_lag(Tables(spark, tables).donations)
 
@@ -286,6 +297,10 @@ SELECT CAST(date_trunc('month', CAST(timezone('UTC', received_at) AS DATE)) AS D
   count(*) FILTER (WHERE donation_amount < 0) AS refunds
 FROM gifts GROUP BY ALL"""
 
+DONATION_TOTALS_BY_APPEAL_SQL = """SELECT CAST(timezone('UTC', event_date) AS DATE) AS gift_date, appeal, count(*) AS gifts,
+  CAST(coalesce(sum(donation_amount), 0) AS DECIMAL(18,2)) AS total
+FROM donations GROUP BY ALL"""
+
 GIFT_RECEIPT_LAG_SQL = f"""WITH {_GIFTS}, lags AS (
   SELECT CAST(timezone('UTC', event_date) AS DATE) AS gift_date,
     CAST(timezone('UTC', received_at) AS DATE) - CAST(timezone('UTC', event_date) AS DATE) AS lag_days

@@ -234,6 +234,31 @@ def run_households_by_zip(spark: SparkSession, tables: str) -> DataFrame:
     return households_by_zip(t.registrations, t.zip_codes)
 
 
+def talk_audience_overlap(registrations: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
+    """Households that registered for both talks, for every pair that shares any.
+
+    Households with the same set of talks are counted before sets are paired,
+    so the pairs made depend on the number of different sets, not of households.
+    """
+    rows = domestic_rows(current_registrations(registrations), home)
+    talks = rows.groupBy(*HOUSEHOLD).agg(F.array_sort(F.collect_set("event_name")).alias("talks"))
+    sets = talks.groupBy("talks").agg(F.count(F.lit(1)).alias("n"))
+    one = sets.select(F.explode("talks").alias("event_a"), "talks", "n")
+    sizes = one.groupBy("event_a").agg(F.sum("n").alias("households"))
+    later = F.explode(F.filter("talks", lambda talk: talk > F.col("event_a")))
+    pairs = one.select("event_a", later.alias("event_b"), "n").groupBy("event_a", "event_b").agg(F.sum("n").alias("shared_households"))
+    either = F.col("households_a") + F.col("households_b") - F.col("shared_households")
+    return (
+        pairs.join(sizes.toDF("event_a", "households_a"), "event_a").join(sizes.toDF("event_b", "households_b"), "event_b")
+        .select("event_a", "event_b", "households_a", "households_b", "shared_households",
+                (F.col("shared_households") / either).alias("overlap"))
+    )
+
+
+def run_talk_audience_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    return talk_audience_overlap(Tables(spark, tables).registrations)
+
+
 def run_households_by_event(spark: SparkSession, tables: str) -> DataFrame:
     return households_by_event(Tables(spark, tables).registrations)
 
@@ -290,6 +315,18 @@ per_event AS (SELECT event_name, count(*) AS households
 SELECT event_name, households, CAST(dense_rank() OVER (ORDER BY households DESC) AS INTEGER) AS event_rank
 FROM per_event"""
 
+TALK_AUDIENCE_OVERLAP_SQL = f"""WITH {_CURRENT}, {_DOMESTIC}, {_HOUSEHOLDS},
+named AS (SELECT row_number() OVER () AS h, * FROM hh),
+came AS (SELECT DISTINCT n.h, d.event_name FROM dom d JOIN named n ON d.address_country = n.address_country
+  AND d.address_line1 IS NOT DISTINCT FROM n.address_line1 AND d.address_city IS NOT DISTINCT FROM n.address_city
+  AND d.address_state IS NOT DISTINCT FROM n.address_state AND d.zip5 IS NOT DISTINCT FROM n.zip5),
+sizes AS (SELECT event_name, count(*) AS n FROM came GROUP BY 1)
+SELECT a.event_name AS event_a, b.event_name AS event_b, any_value(x.n) AS households_a, any_value(y.n) AS households_b,
+  count(*) AS shared_households, count(*) / (any_value(x.n) + any_value(y.n) - count(*)) AS overlap
+FROM came a JOIN came b ON a.h = b.h AND a.event_name < b.event_name
+  JOIN sizes x ON x.event_name = a.event_name JOIN sizes y ON y.event_name = b.event_name
+GROUP BY 1, 2"""
+
 TOP_CITIES_BY_STATE_SQL = f"""{_BASE}, by_city AS (
   SELECT {_title('z.city')} AS city, z.state, count(*) AS n
   FROM hh LEFT JOIN zip_codes z ON hh.zip5 = z.zipcode GROUP BY 1, 2)

@@ -30,6 +30,7 @@ CASES = [
     ("households_by_state", households.run_households_by_state, households.HOUSEHOLDS_BY_STATE_SQL),
     ("households_by_zip", households.run_households_by_zip, households.HOUSEHOLDS_BY_ZIP_SQL),
     ("households_by_event", households.run_households_by_event, households.HOUSEHOLDS_BY_EVENT_SQL),
+    ("talk_audience_overlap", households.run_talk_audience_overlap, households.TALK_AUDIENCE_OVERLAP_SQL),
     ("top_cities_by_state", households.run_top_cities_by_state, households.TOP_CITIES_BY_STATE_SQL),
     ("city_zip_mismatch", households.run_city_zip_mismatch, households.CITY_ZIP_MISMATCH_SQL),
     ("repeat_attendance_distribution", households.run_repeat_attendance_distribution,
@@ -49,6 +50,7 @@ CASES = [
     ("donations_per_view", donations.run_donations_per_view, donations.DONATIONS_PER_VIEW_SQL),
     ("donations_by_payment_method", donations.run_donations_by_payment_method,
      donations.DONATIONS_BY_PAYMENT_METHOD_SQL),
+    ("donation_totals_by_appeal", donations.run_donation_totals_by_appeal, donations.DONATION_TOTALS_BY_APPEAL_SQL),
     ("gift_receipt_lag", donations.run_gift_receipt_lag, donations.GIFT_RECEIPT_LAG_SQL),
     ("donor_registrant_overlap", donations.run_donor_registrant_overlap, donations.DONOR_REGISTRANT_OVERLAP_SQL),
     ("geocode_coverage", geocoding.run_geocode_coverage, geocoding.GEOCODE_COVERAGE_SQL),
