@@ -5,7 +5,8 @@ the rest, so a window still hits when an ignored word was replaced. The hashes
 of all windows of the benchmark are looked up for every window of every
 document. Each hit lines the document up with the item, and the whole item is
 compared along that line: the best stretch gains a point for each equal word
-and loses some for each different one.
+and loses some for each different one. Where most of the item is equal, the
+whole item is the passage, so words replaced near its ends cost nothing.
 
 Benchmarks are small beside a corpus. They go to the tasks in blocks of a
 bounded number of bytes, one pass over the documents for each block, so a
@@ -24,8 +25,13 @@ from talkreach.llm.text import (
 )
 
 MASKS = ("1111111", "110110111", "1010110111", "11101001101")
+# With these as well, an item of 8 words or more is hit wherever one word is replaced, one of 12 or more wherever two are.
+SHORT_MASKS = ("111111", "11101011", "11010111")
+SHORT_ITEM = 15
 BLOCK_BYTES = 8_000_000
 MISMATCH = 3
+ITEM_SHARE = 0.75
+ITEM_WORDS = 7
 FILTER_BITS = 22
 SCHEMA = "doc_id long, item_id long, doc_word long, item_word long, n_words long, n_equal long"
 
@@ -50,6 +56,10 @@ class _Index:
         self.ids = np.asarray(ids, np.int64)
         self.words, self.first = word_hashes(*text_buffer(pc.utf8_lower(pa.array(texts, pa.string()))), values)
         found = [seeds(self.words, self.first, m) for m in MASKS]
+        short = np.repeat(np.diff(self.first) < SHORT_ITEM, np.diff(self.first))
+        self.masks = MASKS + SHORT_MASKS if short.any() else MASKS
+        for hashes, at in (seeds(self.words, self.first, m) for m in self.masks[len(MASKS):]):
+            found.append((hashes[short[at]], at[short[at]]))
         hashes, at = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.at = hashes[order], at[order]
@@ -59,7 +69,7 @@ class _Index:
     def hits(self, words, first):
         """Distinct (document, item, word of the document where the item would begin)."""
         found = []
-        for mask in MASKS:
+        for mask in self.masks:
             hashes, at = seeds(words, first, mask)
             likely = np.flatnonzero(self.present[hashes >> U64(64 - FILTER_BITS)])
             low, high = (np.searchsorted(self.hashes, hashes[likely], side) for side in ("left", "right"))
@@ -71,7 +81,7 @@ class _Index:
         return np.unique(np.concatenate(found, axis=1), axis=1)
 
     def overlaps(self, words, first, min_words: int):
-        """The best stretch of every hit that has enough equal words."""
+        """The whole item of every hit that has most of it, else the best stretch if it has enough equal words."""
         doc, item, begin = self.hits(words, first)
         low = np.maximum(begin, first[doc])
         high = np.minimum(begin + np.diff(self.first)[item], first[doc + 1])
@@ -93,19 +103,27 @@ class _Index:
         last = np.minimum.reduceat(np.where(gain == best[hit], np.arange(len(hit)), len(hit)), opens)
         start = np.maximum.accumulate(np.where(before - drop == lowest, np.arange(len(hit)), 0))[last]
         right = np.concatenate([[0], np.cumsum(equal)])
+        closes = opens + size
+        in_all = right[closes] - right[opens]
+        whole = in_all >= np.maximum(ITEM_WORDS, ITEM_SHARE * np.diff(self.first)[item])
+        same = np.flatnonzero(equal)
+        start = np.where(whole, same[right[opens]], start)
+        last = np.where(whole, same[right[closes] - 1], last)
         n_equal = right[last + 1] - right[start]
-        keep = n_equal >= min_words
+        keep = whole | (n_equal >= min_words)
         return [x[keep] for x in (doc, self.ids[item], place[start] - first[doc], place[start] - begin, last - start + 1, n_equal)]
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) -> DataFrame:
     """One row for each passage that a document shares with a benchmark item.
 
-    A passage has at least ``min_words`` equal words; of the words between its
-    ends at most about one in four differs. ``doc_word`` and ``item_word`` are
-    the positions of its first word, ``n_words`` its length. Case and
-    punctuation do not count. Null and short texts, on either side, match
-    nothing; a repeated row gives its passages again. Other columns are ignored.
+    A passage is a whole item of which at least three quarters, and seven words,
+    are equal, or a part of one with at least ``min_words`` equal words; of the
+    words between its ends at most about one in four differs. ``doc_word`` and
+    ``item_word`` are the positions of its first word, ``n_words`` its length.
+    Case and punctuation do not count. Null texts and those under seven words,
+    on either side, match nothing; a repeated row gives its passages again.
+    Other columns are ignored.
     """
     spark = docs.sparkSession
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text")

@@ -76,6 +76,21 @@ def test_benchmark_passages_are_found_and_clean_documents_left(spark, docs_of, w
     assert without_benchmark(docs_of(texts), benchmark.limit(0)).count() == len(texts)
 
 
+def test_short_benchmark_items_are_found_wherever_words_are_replaced(spark, docs_of, words):
+    items = [words(n) for n in range(7, 20)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts, known = [words(300), items[0].rsplit(" ", 1)[0]], []
+    for k, item in enumerate(items):
+        n = len(item.split())
+        for count in range(1 + (n >= 8) + (n >= 12)):
+            for places in combinations(range(n), count):
+                changed = ["other" if j in places else w for j, w in enumerate(item.split())]
+                known.append((len(texts), k, n - count))
+                texts.append(f"{words(5)} {' '.join(changed)} {words(5)}")
+    got = {(r.doc_id, r.item_id, r.n_equal) for r in benchmark_overlaps(docs_of(texts), benchmark).collect()}
+    assert got == set(known)
+
+
 def test_recurring_lines_stay_in_their_first_document(docs_of, words):
     long, notice = words(60), "Posted by user 17 on 2020-01-03 at noon"
     other = long.split()
