@@ -7,6 +7,10 @@ quarter of their remaining tokens share a template, in which that quarter is
 variable too. So a notice with another name, date or count in it is found,
 while ordinary sentences, which agree in far less, are left alone.
 
+In rows of tables and logs the digits are the content. Lines with more than one
+token with digits for every two without therefore have no variable fields, and
+recur only where all their tokens do.
+
 A template's first document, the one with the smallest id, keeps its lines;
 every later document loses them. Only hashes of templates are shuffled, a
 template shared by very many documents is reduced to its first document before
@@ -25,6 +29,7 @@ from talkreach.llm.text import (
 
 LEADING_TOKENS = 3
 QUARTERS = 4
+WORDS_A_NUMBER = 2
 DROPPED = "_dropped_lines"
 
 
@@ -34,8 +39,12 @@ def line_templates(data, offsets, values, min_tokens: int, min_variable_tokens:
     feeds = feeds[~np.isin(feeds, offsets)]  # nothing follows a row's last line feed
     starts = np.sort(np.concatenate([offsets[:-1][np.diff(offsets) > 0], feeds]))
     row = np.searchsorted(offsets, starts, "right") - 1
-    words, first = word_hashes(data, np.append(starts, offsets[-1]), values, digits_vary=True)
+    words, first, numbers = word_hashes(data, np.append(starts, offsets[-1]), values, mark_digits=True)
     count = np.diff(first)
+    before = np.concatenate([[0], np.cumsum(numbers)])
+    n_numbers = before[first[1:]] - before[first[:-1]]
+    worded = count - n_numbers >= WORDS_A_NUMBER * n_numbers
+    words[numbers & np.repeat(worded, count)] = 1
     line = np.arange(len(starts)) - np.searchsorted(starts, offsets)[row]
     long = np.flatnonzero(count >= min_tokens)
     a, b, n = first[long], first[long + 1], count[long]
@@ -45,7 +54,7 @@ def line_templates(data, offsets, values, min_tokens: int, min_variable_tokens:
     parts = [mix(stretch_hashes(words, cuts[q], cuts[q + 1]) + U64(q)) for q in range(QUARTERS)]
     whole = leaf + sum(parts[1:], parts[0])
     templates, lines = [mix(whole)], [long]
-    varied = n >= min_variable_tokens
+    varied = (n >= min_variable_tokens) & worded[long]
     for q in range(QUARTERS):
         templates.append(mix((whole - parts[q])[varied] + U64(q + 1)))
         lines.append(long[varied])
@@ -58,7 +67,8 @@ def recurring_lines(docs: DataFrame, min_tokens: int = 3, min_variable_tokens: i
 
     ``version`` is a hash of the text. Lines with fewer than ``min_tokens``
     tokens have no template, those with fewer than ``min_variable_tokens`` only
-    the one in which tokens with digits vary.
+    the one in which tokens with digits vary, and those that are mostly numbers
+    only the one in which nothing does.
     """
     values = byte_values(WHITE_SPACE)
 

@@ -71,17 +71,17 @@ def row_slices(offsets: np.ndarray, limit: int = SLICE_BYTES, rows: int = 4096):
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray, digits_vary: bool = False):
+def word_hashes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray, mark_digits: bool = False):
     """Hashes of all words of some rows, and the first word's index of each row.
 
     ``offsets`` has one more entry than rows. Words never reach over a row's end.
-    With ``digits_vary``, all words that hold a digit count as the same word.
+    With ``mark_digits``, a third array tells which words hold a digit.
     """
     base = int(offsets[0])
     v = values[data[base:int(offsets[-1])]]
     cuts = offsets - base
     if not len(v):
-        return np.empty(0, U64), np.zeros(len(offsets), np.int64)
+        return (np.empty(0, U64), np.zeros(len(offsets), np.int64), np.empty(0, bool))[:2 + mark_digits]
     inside = v != 0
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -94,10 +94,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray, digit
     total = np.cumsum(v * up[:-1], dtype=U64)
     before = np.where(starts > 0, total[starts - 1], U64(0))
     hashes = mix((total[ends] - before) * down[starts])
-    if digits_vary and len(starts):
-        digits = np.cumsum((data[base:int(offsets[-1])] - np.uint8(48)) < 10)
-        hashes[digits[ends] > np.where(starts > 0, digits[starts - 1], 0)] = 1
-    return hashes, np.searchsorted(starts, cuts)
+    first = np.searchsorted(starts, cuts)
+    if not mark_digits:
+        return hashes, first
+    digits = np.cumsum((data[base:int(offsets[-1])] - np.uint8(48)) < 10)
+    return hashes, first, digits[ends] > np.where(starts > 0, digits[starts - 1], 0)
 
 
 def stretch_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

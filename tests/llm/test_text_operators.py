@@ -104,6 +104,13 @@ def test_recurring_lines_stay_in_their_first_document(docs_of, words):
     assert drop_recurring_lines(docs.limit(0)).collect() == []
 
 
+def test_different_rows_of_numbers_stay(docs_of):
+    wide = " ".join(["0"] * 15)
+    texts = ["12 34 56\n1,5 2,5 3,5", "7 8 9\n1,5 2,5 3,5", f"{wide} 1", f"{wide} 2", "2020-01-03 10:00 login 17", "2020-01-04 11:30 login 9"]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs_of(texts)).collect()}
+    assert got == {**dict(enumerate(texts)), 1: "7 8 9"}
+
+
 def test_packing_is_an_exact_round_trip(docs_of, words):
     texts = [*ODD, *(words(k * 7) + "." for k in range(60)), words(3000)]
     path, docs = tokenizer_file("byte_bpe_50k.json"), docs_of(texts)
