@@ -14,11 +14,12 @@ from talkreach.llm.line_templates import drop_recurring_lines
 from talkreach.llm.packing import packed_documents
 from talkreach.llm.quality_labels import good_documents
 from talkreach.llm.storage import documents, table, written
+from talkreach.llm.toxicity import toxic_words, without_toxic
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that the learned quality scorer accepts."""
-    return good_documents(docs)
+    """Documents that the learned quality scorer accepts and that are not toxic."""
+    return without_toxic(good_documents(docs), toxic_words(docs, table(spark, tables, "labels")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -14,8 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkreach.llm.storage import documents
-from talkreach.llm.text import U64, WHITE_SPACE, byte_values, row_slices, shingle_hashes, text_buffer, word_hashes
+from talkreach.llm.storage import documents, table
+from talkreach.llm.text import (
+    U64, WHITE_SPACE, byte_values, row_slices, shingle_hashes, text_buffer, with_measure, word_hashes,
+)
+from talkreach.llm.toxicity import toxic_words, with_toxicity
 
 BUCKETS = 1 << 10
 GOOD, BAD, SILENT = 2, 1, 0
@@ -136,14 +139,14 @@ def linear_scorer(features: np.ndarray, labels: np.ndarray, rounds: int = 400):
     return w / spread, float(b - (mean / spread) @ w)
 
 
-def quality_scores(docs: DataFrame, training_rows: int = 6000, threshold: float = 0.5) -> DataFrame:
-    """(doc_id, score, kept) for every document; ``kept`` is ``score >= threshold``.
+def with_quality(docs: DataFrame, name: str = "score", training_rows: int = 6000) -> DataFrame:
+    """``docs`` with a column for the chance that each is good.
 
     Votes are counted over all documents; the scorer is fitted on about
     ``training_rows`` of them, dealt by a hash of their id. A null or empty text
     scores 0. If no document has a bad or none a good label, all others score by
-    the share of good documents alone. Repeated rows are scored alike; columns
-    other than doc_id and text are ignored.
+    the share of good documents alone. Every row is scored by its own text,
+    also where its doc_id is null or repeated.
     """
     spark, values = docs.sparkSession, byte_values(WHITE_SPACE)
     texts = docs.select("doc_id", "text")
@@ -182,22 +185,27 @@ def quality_scores(docs: DataFrame, training_rows: int = 6000, threshold: float
         weights, bias = np.zeros(BUCKETS + 2), float(np.log(mean / (1 - mean)))
     scorer = spark.sparkContext.broadcast((weights, bias))
 
-    def score(batches):
-        for batch in batches:
-            data, offsets = text_buffer(batch.column(1))
-            for a, b in row_slices(offsets):
-                found = Texts(data, offsets[a:b + 1], values).scores(*scorer.value)
-                found[np.diff(offsets[a:b + 1]) == 0] = 0
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(found)], ["doc_id", "score"])
+    def score(data, offsets):
+        found = Texts(data, offsets, values).scores(*scorer.value)
+        found[np.diff(offsets) == 0] = 0
+        return found
 
-    return texts.mapInArrow(score, "doc_id long, score double").withColumn("kept", F.col("score") >= threshold)
+    return with_measure(docs, name, score)
+
+
+def quality_scores(docs: DataFrame, training_rows: int = 6000, threshold: float = 0.5) -> DataFrame:
+    """(doc_id, score, kept) for every document; ``kept`` is ``score >= threshold``."""
+    rated = with_quality(docs.select("doc_id", "text"), "score", training_rows)
+    return rated.select("doc_id", "score", (F.col("score") >= threshold).alias("kept"))
 
 
 def good_documents(docs: DataFrame, training_rows: int = 6000, threshold: float = 0.5) -> DataFrame:
     """``docs`` without those that score below ``threshold``."""
-    kept = quality_scores(docs, training_rows, threshold).where("kept").select(F.col("doc_id").alias("_doc")).distinct()
-    return docs.join(kept, docs["doc_id"] == F.col("_doc"), "left_semi")
+    return with_quality(docs, "_quality", training_rows).where(F.col("_quality") >= threshold).drop("_quality")
 
 
 def run_quality_scores(spark: SparkSession, tables: str) -> DataFrame:
-    return quality_scores(documents(spark, tables))
+    """Every document's quality, whether that is enough, and whether the document is toxic."""
+    docs = documents(spark, tables).select("doc_id", "text")
+    rated = with_toxicity(with_quality(docs), toxic_words(docs, table(spark, tables, "labels")))
+    return rated.select("doc_id", "score", (F.col("score") >= 0.5).alias("kept"), "toxic")

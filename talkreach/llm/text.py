@@ -9,6 +9,8 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 2_000_000
 U64 = np.uint64
@@ -71,6 +73,19 @@ def row_slices(offsets: np.ndarray, limit: int = SLICE_BYTES, rows: int = 4096):
         first = last
 
 
+def with_measure(docs: DataFrame, name: str, measure) -> DataFrame:
+    """``docs`` with a column of what ``measure(data, offsets)`` finds for each text, a number."""
+    place, names = docs.columns.index("text"), [*docs.columns, name]
+
+    def run(batches):
+        for batch in batches:
+            data, offsets = text_buffer(batch.column(place))
+            found = [measure(data, offsets[a:b + 1]) for a, b in row_slices(offsets)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.empty(0), *found]))], names=names)
+
+    return docs.mapInArrow(run, docs.select("*", F.lit(0.0).alias(name)).schema)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray, mark_digits: bool = False):
     """Hashes of all words of some rows, and the first word's index of each row.
 

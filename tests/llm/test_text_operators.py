@@ -18,6 +18,7 @@ from talkreach.llm.line_templates import drop_recurring_lines
 from talkreach.llm.packing import pack
 from talkreach.llm.quality_labels import good_documents, quality_scores
 from talkreach.llm.token_planes import read_file, read_token_files, write_file, write_token_files
+from talkreach.llm.toxicity import toxic_words, with_toxicity, without_toxic
 
 ODD = [None, "", " ", "\n\n", "a", "a  b\tc d\n\n\ne", "don't, STOP!! “ça”…", "x" * 5000]
 
@@ -169,3 +170,31 @@ def test_learned_quality_agrees_with_labels(spark, docs_of):
     odd = {r.doc_id: r.kept for r in quality_scores(docs_of(ODD)).collect()}
     assert len(odd) == len(ODD) and not odd[0] and not odd[1]
     assert quality_scores(docs.limit(0)).collect() == []
+
+
+def test_good_documents_keep_null_and_repeated_ids(docs_of, spark):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet").select("doc_id", "text")
+    one_id = docs.withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, 7))
+    kept = good_documents(docs.unionByName(one_id)).groupBy("text").count()
+    assert kept.count() > 800 and kept.where("count % 2 = 1").isEmpty()
+
+
+def test_toxic_documents_are_found_by_what_labels_teach(spark, docs_of, words):
+    # The insults and the labels are made up for this test.
+    texts = [f"{words(30)} {'blorfing snarp' if k % 10 == 0 else 'friendly'} {words(30)}" for k in range(300)]
+    labels = spark.createDataFrame([(k, int(k % 10 == 0)) for k in range(200)] + [(250, None)], "doc_id long, toxic int")
+    docs = docs_of([*texts, None, "", "Snarp! BLORFING."])
+    learned = toxic_words(docs, labels)
+    assert {r.doc_id for r in with_toxicity(docs, learned).where("toxic").collect()} == {*range(0, 300, 10), 302}
+    kept = without_toxic(docs, learned)
+    assert kept.columns == docs.columns and kept.count() == 303 - 31
+    assert without_toxic(docs, toxic_words(docs, labels.where("toxic = 0"))).count() == 303
+
+
+def test_held_out_toxic_documents(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
+    learned = toxic_words(docs, labels.where("doc_id % 4 != 1"))
+    judged = with_toxicity(docs, learned).join(labels.where("doc_id % 4 = 1").withColumnRenamed("toxic", "known"), "doc_id")
+    n = {(r.known, r.toxic): r["count"] for r in judged.groupBy("known", "toxic").count().collect()}
+    assert n[1, True] >= 0.85 * (n[1, True] + n[1, False]) and n.get((0, True), 0) <= 0.01 * n[0, False]
