@@ -10,6 +10,9 @@
 * ``warc``             - writes WARC archives and assembles captures from their records
 * ``vector_links``     - near-duplicate embeddings through small-world graphs
 * ``language_mixture`` - languages of a document as a mixture
+* ``collocations``     - phrases whose words stand together more often than by chance
+* ``mixing``           - mixes sources to target weights without repeating any too often
+* ``prefix_trie``      - the trie of conversations that begin alike
 
 Each operator is a function over DataFrames with its own parameters; a
 ``run_*`` function beside it applies it to a folder of tables.
