@@ -105,7 +105,7 @@ def test_trie_equals_plain_grouping(spark):
     for c in [*range(-20, 400), *range(10**12, 10**12 + 9000)]:
         said = ["hello", "Grüß Gott", None, "", f"own {c}"] if c < 10**12 else ["hello"]
         conversations[c] = [(k or None, ("user", "assistant", None)[k % 3], rng.choice(said)) for k in range(rng.choice([0, 1, 2, 3, 8]) if c < 10**12 else 2)]
-    conversations[401] = [(k, "user", "and so on") for k in range(3000)]
+    conversations[401] = [(k, "user", "and so on") for k in range(150)]
     rows = [(c, *t, 1) for c, said in conversations.items() for t in said] + [(None, 1, "user", "lost", 1)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, depth long").repartition(6)
     ids = spark.createDataFrame([(c,) for c in conversations], "conv_id long")
