@@ -29,44 +29,35 @@ def _strict_int(total, rows, known):
     return F.when(F.col(known) == F.col(rows), F.col(total)).try_cast("int")
 
 
-def zip_talk_partials(clean: DataFrame, home: str = HOME_COUNTRY, keys=()) -> DataFrame:
-    """Per (keys, zip5, event, date): rows, rows with a guest count, guest sum."""
-    return domestic_clean(clean, home).groupBy(*keys, "zip5", "event", "event_date").agg(
+def zip_talk_partials(clean: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
+    """Per (zip5, event, event_date): rows, rows with a guest count, guest sum."""
+    return domestic_clean(clean, home).groupBy("zip5", "event", "event_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("participants").alias("known"),
         F.try_sum("participants").alias("total"),
     )
 
 
-def attendance_parts(clean: DataFrame, zip_county: DataFrame, county_fips: DataFrame,
-                     keys=(), home: str = HOME_COUNTRY) -> DataFrame:
-    """Additive attendance partials per (keys, id, county, state, event, date):
-    ``rows``, ``known`` (rows with a guest count) and guest ``total``."""
-    parts = zip_talk_partials(clean, home, keys)
-    xwalk = (
-        zip_county.select("zcta5", F.col("state").alias("state_code"), F.col("county").alias("county_code"))
-    )
-    fips = (
-        county_fips.select(
-            F.col("state_code").alias("f_state_code"),
-            F.col("county_code").alias("f_county_code"),
-            F.col("county").alias("county_name"),
-            F.col("state").alias("state_abbr"),
-        )
-    )
-    placed = parts.join(xwalk, parts["zip5"] == xwalk["zcta5"], "left")
-    named = placed.join(
-        fips,
-        (placed["state_code"] == fips["f_state_code"]) & (placed["county_code"] == fips["f_county_code"]),
-        "left",
-    )
-    return named.groupBy(
-        *keys,
-        county_id("state_code", "county_code").alias("id"),
-        F.col("county_name").alias("county"),
-        F.col("state_abbr").alias("state"),
-        "event",
-        F.col("event_date").alias("date"),
+def zip_counties(zip_county: DataFrame, county_fips: DataFrame) -> DataFrame:
+    """(zcta5, id, county, state): every county of every ZIP area, names null if the code is unknown."""
+    fips = county_fips.select(
+        F.col("state_code").alias("f_state_code"), F.col("county_code").alias("f_county_code"),
+        F.col("county").alias("county_name"), F.col("state").alias("state_abbr"))
+    named = zip_county.join(
+        fips, (zip_county["state"] == fips["f_state_code"]) & (zip_county["county"] == fips["f_county_code"]), "left")
+    return named.select(
+        "zcta5", county_id(zip_county["state"], zip_county["county"]).alias("id"),
+        F.col("county_name").alias("county"), F.col("state_abbr").alias("state"))
+
+
+def placed_attendance(parts: DataFrame, zips: DataFrame) -> DataFrame:
+    """Sums per (zip5, event, event_date) added up per (id, county, state, event, date).
+
+    A ZIP counts in each of its counties, one without any under the id ``NANA``.
+    """
+    placed = parts.join(zips, parts["zip5"] == zips["zcta5"], "left")
+    return placed.groupBy(
+        F.coalesce("id", F.lit("NANA")).alias("id"), "county", "state", "event", F.col("event_date").alias("date"),
     ).agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.sum("known").cast("bigint").alias("known"),
@@ -87,7 +78,7 @@ def finish_attendance(parts: DataFrame) -> DataFrame:
 def attendance_by_county_event(clean: DataFrame, zip_county: DataFrame, county_fips: DataFrame,
                                home: str = HOME_COUNTRY) -> DataFrame:
     """Households (rows) and guests per county id, county, state, talk and date."""
-    return finish_attendance(attendance_parts(clean, zip_county, county_fips, (), home))
+    return finish_attendance(placed_attendance(zip_talk_partials(clean, home), zip_counties(zip_county, county_fips)))
 
 
 def attendance_by_state_event(attendance: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from talkreach.sources.feed import (
     parse_pages,
     quarantined_pages,
 )
+from talkreach.sources.input_files import state_folder
 from talkreach.sources.shared import output_dir
-from talkreach.sources.tables import Tables
+from talkreach.sources.tables import Tables, table_path
 
 RECORD_SCHEMA = (
     "response_id bigint, fetched_at timestamp, record_index int, registration_id bigint, "
@@ -133,10 +134,10 @@ def run_merge_registration_updates(spark: SparkSession, tables: str,
     """Upserts the feed's records into a stored registrations table."""
     from talkreach.streaming.store import RegistrationStore
 
-    t = Tables(spark, tables)
-    store = RegistrationStore(spark, output_dir(spark, "merge_registration_updates", out, tables))
-    store.load(t.registrations)
-    store.upsert(feed_records(t.registration_feed))
+    registrations, pages = table_path(tables, "registrations"), table_path(tables, "registration_feed")
+    folder = output_dir(spark, "merge_registration_updates", out, tables)
+    store = RegistrationStore(spark, state_folder(spark, folder, {"registrations": registrations, "registration_feed": pages}))
+    store.merge_files(registrations, pages)
     return store.read()
 
 

@@ -4,12 +4,16 @@ A streaming aggregation keeps one state row per gift date (no watermark, so
 late gifts still update their date; the state grows with the number of
 dates only). Each batch writes the complete result through ``foreachBatch``
 with overwrite, so a replayed batch rewrites the same table.
+
+A stream knows files by name alone. If one that it has read was replaced or
+removed, the state starts over (see ``sources.input_files``).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkreach.functions import utc_date
+from talkreach.sources.input_files import state_folder
 from talkreach.sources.shared import output_dir
 from talkreach.sources.tables import table_path, table_stream
 
@@ -27,7 +31,9 @@ def stream_donation_totals(spark: SparkSession, tables: str, state_dir: str,
 
     ``gifts`` is the file or folder where gift lines land, by default the donations table.
     """
-    landed = table_stream(spark, gifts or table_path(tables, "donations"), "donations")
+    gifts = gifts or table_path(tables, "donations")
+    state_dir = state_folder(spark, state_dir, {"donations": gifts})
+    landed = table_stream(spark, gifts, "donations")
     out = f"{state_dir}/totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:

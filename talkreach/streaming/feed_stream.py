@@ -7,13 +7,15 @@ the registration store. The query's checkpoint records which files were
 applied; a replayed batch merges records that change nothing and rewrites its
 own quarantine partition, so a stop at any point neither loses nor
 double-applies pages. Live results are views of the store, which change with
-the same commit.
+the same commit. If a file of either table was replaced or removed, store and
+stream start over (see ``sources.input_files``).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkreach.sources.feed import page_records, parse_pages, quarantined_pages
+from talkreach.sources.input_files import state_folder
 from talkreach.sources.shared import output_dir
 from talkreach.sources.tables import read_table, table_path, table_stream
 from talkreach.streaming.store import RegistrationStore
@@ -49,10 +51,11 @@ def current_store(spark: SparkSession, tables: str, state_dir: str, feed: str |
 
     ``feed`` is the file or folder where pages land, by default the feed table.
     """
+    registrations, feed = table_path(tables, "registrations"), feed or table_path(tables, "registration_feed")
+    state_dir = state_folder(spark, state_dir, {"registrations": registrations, "registration_feed": feed})
     store = RegistrationStore(spark, f"{state_dir}/store", views)
-    store.load(read_table(spark, tables, "registrations"))
-    pages = table_stream(spark, feed or table_path(tables, "registration_feed"), "registration_feed")
-    apply_feed_stream(pages, store, state_dir)
+    store.merge_files(registrations)
+    apply_feed_stream(table_stream(spark, feed, "registration_feed"), store, state_dir)
     return store
 
 

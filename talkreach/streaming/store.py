@@ -10,9 +10,12 @@ at any point leaves the last manifest and all it names as they were, and the
 next run starts from there. Applying the same records again changes no
 registration and so commits nothing. When commits become many, the next one
 folds them into a single folder.
+
+Registrations lie in folders by blocks of their ids, so an upsert reads only the
+blocks that it has records for. Files of the registrations and feed tables are
+logged once they are merged, and later runs read only new ones.
 """
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +23,14 @@ from pyspark.sql import functions as F
 
 from talkreach.operators.versions import latest_versions
 from talkreach.plans.feed import as_versions, version_order
-from talkreach.sources.feed import REGISTRATION_COLUMNS
+from talkreach.sources.feed import REGISTRATION_COLUMNS, feed_records
+from talkreach.sources.input_files import FileLog
+from talkreach.sources.tables import SCHEMAS
+from talkreach.streaming.manifests import last_manifest, publish_manifest
 
 MOST_COMMITS = 40
+BLOCK_BITS = 20  # registrations lie in folders by blocks of 2 ** 20 ids
+BLOCK_FILES = 16  # of at most so many files, written at once
 
 STORE_SCHEMA = (
     "registration_id bigint, constituent_id bigint, event_name string, event_start_date string, "
@@ -32,19 +40,6 @@ STORE_SCHEMA = (
 )
 
 
-def read_or_none(spark: SparkSession, path: str, schema: str):
-    """The Parquet table at ``path``, or None if there is none."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-        return df
-    except Exception as err:
-        text = str(err)
-        if "PATH_NOT_FOUND" in text or "does not exist" in text:
-            return None
-        raise
-
-
 class View:
     """Sums over the table's registrations, kept by signed changes.
 
@@ -71,76 +66,71 @@ class View:
 class RegistrationStore:
     """Registrations table under ``folder`` with upserts and views."""
 
-    def __init__(self, spark: SparkSession, folder: str, views=()):
+    def __init__(self, spark: SparkSession, folder: str, views=(), block_bits: int = BLOCK_BITS):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.views = list(views)
+        self.block = F.coalesce(F.shiftright("registration_id", block_bits), F.lit(-1)).cast("bigint")
 
     def commits(self) -> list:
-        """Names of the folders that make up the table, by the last manifest."""
-        try:
-            rows = self.spark.read.text(f"{self.folder}/manifests/*").collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        states = [json.loads(r[0]) for r in rows]
-        return max(states, key=lambda s: s["number"])["commits"] if states else []
-
-    def _part(self, commits: list, name: str) -> DataFrame | None:
-        """Table ``name`` of the given commits together."""
-        if not commits:
-            return None
+        """Names of the commits that make up the table, by the last manifest."""
+        return (last_manifest(self.spark, self.folder) or {"commits": []})["commits"]
+
+    def view_part(self, commits: list, name: str) -> DataFrame:
+        """The changes that the given commits make to a view."""
         return self.spark.read.parquet(*[f"{self.folder}/commits/{c}/{name}" for c in commits])
 
-    def _publish(self, commits: list, number: int) -> None:
-        state = self.spark.createDataFrame([(json.dumps({"number": number, "commits": commits}),)], "state string")
-        state.coalesce(1).write.text(f"{self.folder}/manifests/{number:09d}-{uuid.uuid4().hex}")
+    def _rows(self, commits: list) -> DataFrame:
+        """The registrations of the given commits together, with their block."""
+        rows = self.spark.read.schema(f"{STORE_SCHEMA}, commit string, id_block bigint").option("basePath", f"{self.folder}/rows")
+        return rows.parquet(*[f"{self.folder}/rows/commit={c}" for c in commits]).drop("commit")
 
-    def _last_number(self) -> int:
-        rows = self.spark.read.text(f"{self.folder}/manifests/*").collect()
-        return max(json.loads(r[0])["number"] for r in rows)
+    def _write_rows(self, rows: DataFrame, name: str) -> None:
+        dealt = rows.withColumn("id_block", self.block).repartition("id_block", F.pmod("registration_id", F.lit(BLOCK_FILES)))
+        dealt.write.partitionBy("id_block").parquet(f"{self.folder}/rows/commit={name}")
+
+    def _publish(self, commits: list, number: int) -> None:
+        publish_manifest(self.spark, self.folder, number, commits=commits)
 
     def apply(self, versions: DataFrame) -> bool:
         """Merges registration versions (see ``as_versions``) and says whether that changed anything."""
-        commits = self.commits()
-        stored = self._part(commits, "rows")
-        new = latest_versions(versions, "registration_id", version_order()).withColumn("_new", F.lit(True))
-        name = uuid.uuid4().hex
+        last = last_manifest(self.spark, self.folder) or {"number": 0, "commits": []}
+        commits, name, held = last["commits"], uuid.uuid4().hex, None
         path = f"{self.folder}/commits/{name}"
-        if stored is None:
-            new.drop("_new").write.parquet(f"{path}/rows")
-            old = None
-        else:
-            ids = versions.select("registration_id").distinct()
-            held = latest_versions(stored.join(ids, "registration_id", "left_semi"), "registration_id", version_order())
+        new = latest_versions(versions, "registration_id", version_order())
+        if commits:
+            new.write.parquet(f"{path}/incoming")
+            new = self.spark.read.schema(new.schema).parquet(f"{path}/incoming")
+            blocks = [r[0] for r in new.select(self.block).distinct().collect()]  # at most as many as the table has folders
+            stored = self._rows(commits).where(F.col("id_block").isin(blocks)).drop("id_block")
+            stored = stored.join(new.select("registration_id"), "registration_id", "left_semi")
+            held = latest_versions(stored, "registration_id", version_order())
             # Of equal versions the stored one stays, so applying records again changes nothing.
-            both = held.withColumn("_new", F.lit(False)).unionByName(new)
+            both = held.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
             best = latest_versions(both, "registration_id", [*version_order(), F.col("_new").asc()])
-            best.where("_new").drop("_new").write.parquet(f"{path}/rows")
-            old = held
-        changed = self.spark.read.parquet(f"{path}/rows")
-        if stored is not None and changed.isEmpty():
+            new = best.where("_new").drop("_new")
+        self._write_rows(new, name)
+        changed = self._rows([name]).drop("id_block")
+        if commits and changed.isEmpty():
             return False
         for view in self.views:
             change = view.signed(changed, 1)
-            if old is not None:
-                change = change.unionByName(view.signed(old.join(changed.select("registration_id"), "registration_id", "left_semi"), -1))
+            if held is not None:
+                change = change.unionByName(view.signed(held.join(changed.select("registration_id"), "registration_id", "left_semi"), -1))
             nothing = " and ".join(f"{c} = 0" for c in view.sums)
             view.added_up(change).where(f"not ({nothing})").write.parquet(f"{path}/{view.name}")
-        number = self._last_number() + 1 if commits else 1
         commits = [*commits, name]
         if len(commits) > MOST_COMMITS:
             commits = [self._folded(commits)]
-        self._publish(commits, number)
+        self._publish(commits, last["number"] + 1)
         return True
 
     def _folded(self, commits: list) -> str:
         """A new folder with what all the commits hold together."""
         name = uuid.uuid4().hex
-        latest_versions(self._part(commits, "rows"), "registration_id", version_order()).write.parquet(f"{self.folder}/commits/{name}/rows")
+        self._write_rows(latest_versions(self._rows(commits).drop("id_block"), "registration_id", version_order()), name)
         for view in self.views:
-            view.added_up(self._part(commits, view.name)).write.parquet(f"{self.folder}/commits/{name}/{view.name}")
+            view.added_up(self.view_part(commits, view.name)).write.parquet(f"{self.folder}/commits/{name}/{view.name}")
         return name
 
     def load(self, registrations: DataFrame) -> bool:
@@ -151,13 +141,22 @@ class RegistrationStore:
         """Merges feed records."""
         return self.apply(as_versions(records, True))
 
+    def merge_files(self, registrations: str | None = None, feed: str | None = None) -> None:
+        """Merges what no earlier call has read of the tables at these paths."""
+        for name, path, merge in (("registrations", registrations, self.load), ("registration_feed", feed, lambda pages: self.upsert(feed_records(pages)))):
+            log = FileLog(self.spark, f"{self.folder}/merged/{name}", path)
+            new = log.new_files() if path else []
+            if new:
+                merge(self.spark.read.schema(SCHEMAS[name]).parquet(*[f["path"] for f in new]))
+                log.add(new)
+
     def read(self) -> DataFrame:
         """Current registrations (one row per registration_id)."""
-        rows = self._part(self.commits(), "rows")
+        rows = self._rows(self.commits())
         return latest_versions(rows, "registration_id", version_order()).select(*REGISTRATION_COLUMNS)
 
     def result(self, name: str) -> DataFrame:
         """The present result of a view."""
         view = next(v for v in self.views if v.name == name)
-        groups = view.added_up(self._part(self.commits(), name))
+        groups = view.added_up(self.view_part(self.commits(), name))
         return view.finish(groups.where(F.col(view.sums[0]) > 0))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from talkreach.functions import floor_at
 from talkreach.operators.households import HOUSEHOLD, domestic, with_zip5
-from talkreach.plans.attendance import attendance_parts, finish_attendance
+from talkreach.plans.attendance import zip_talk_partials
 from talkreach.plans.households import count_by_city
 from talkreach.plans.registrations import clean_columns
 from talkreach.streaming.store import View
@@ -21,14 +21,13 @@ def event_counts() -> View:
     return View("event_counts", ["event_name"], ["registrations", "participants"], parts, lambda groups: groups)
 
 
-def attendance(zip_county: DataFrame, county_fips: DataFrame) -> View:
-    """County-and-talk attendance (rows, known guest counts, guests)."""
+def zip_attendance() -> View:
+    """Rows, known guest counts and guests per ZIP, talk and date. Lookups come later, as they may change."""
 
     def parts(rows: DataFrame) -> DataFrame:
-        return attendance_parts(rows.select(*clean_columns()), zip_county, county_fips)
+        return zip_talk_partials(rows.select(*clean_columns()))
 
-    keys = ["id", "county", "state", "event", "date"]
-    return View("attendance", keys, ["rows", "known", "total"], parts, finish_attendance)
+    return View("attendance", ["zip5", "event", "event_date"], ["rows", "known", "total"], parts, lambda groups: groups)
 
 
 def city_households(zip_codes: DataFrame) -> View:
