@@ -15,6 +15,10 @@ SCHEMAS = {
         "address_city string, address_state string, address_zip string, "
         "address_country string, registered_at timestamp, modified_at timestamp"
     ),
+    "registration_history": (
+        "registration_id bigint, version int, event_name string, event_start_date string, "
+        "number_of_guests bigint, changed_at timestamp"
+    ),
     "registration_feed": (
         "response_id bigint, query_id string, page_number int, fetched_at timestamp, "
         "http_status int, body string"

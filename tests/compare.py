@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "registrations", "registration_feed", "donations", "address_points", "zip_codes",
+    "registrations", "registration_history", "registration_feed", "donations", "address_points", "zip_codes",
     "zip_county", "county_fips", "county_shapes", "viewing_metrics",
 )
 
