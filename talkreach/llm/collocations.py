@@ -13,14 +13,15 @@ phrase needs, so few rows reach the ROLLUP and no count changes.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talkreach.llm.storage import documents, written
-from talkreach.llm.text import U64, byte_values, mix, ragged, row_slices, text_buffer, word_hashes
+from talkreach.llm.text import U64, byte_values, mix, row_slices, text_buffer, word_hashes
 
-SLICE_TEXT = 8_000_000  # bytes of text whose windows are counted at once
-BUCKET_TEXT = 8_000_000  # windows of so much text meet in one bucket
+SLICE_TEXT = 2_000_000  # bytes of text whose windows are counted at once
+BUCKET_TEXT = 4_000_000  # windows of so much text meet in one bucket
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 ENDS_PIECE = np.zeros(256, bool)
@@ -41,11 +42,11 @@ def _words(data: np.ndarray, cuts: np.ndarray):
     both = at[np.isin(at, heads) & inside[at] & inside[at + 1]]
     at = np.sort(np.concatenate([at, both]))
     starts, lengths = at[::2], at[1::2] - at[::2]
-    text = SMALL[data[ragged(starts, lengths)]]
+    text = SMALL[data[IN_WORD[data]]]
     ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(text))
     row = np.searchsorted(cuts, starts, "right") - 1
-    return words, row, np.cumsum(ENDS_PIECE[data])[starts] + row
+    return words, row, np.searchsorted(np.flatnonzero(ENDS_PIECE[data]), starts) + row
 
 
 def _combined(code: np.ndarray, columns: list, values: int) -> np.ndarray:
@@ -99,6 +100,14 @@ def _frequent_windows(docs: DataFrame, length: int, least: int) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, values = -(-size // BUCKET_TEXT) or 1, byte_values(b"")
 
+    def block(texts, n):
+        """Columns of texts below each other, as one list of words and places in it, and counts beside the first."""
+        rows = pa.RecordBatch.from_arrays([pa.concat_arrays(texts).dictionary_encode(), pa.array(np.resize(n, len(n) * len(texts)))], ["text", "n"])
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 4))) as out:
+            out.write_batch(rows)
+        return sink.getvalue().to_pybytes()
+
     def count(batches):
         for batch in batches:
             langs = batch.column(0).dictionary_encode()
@@ -110,25 +119,19 @@ def _frequent_windows(docs: DataFrame, length: int, least: int) -> DataFrame:
                 pair = hashes[columns[0]] * U64(3) + hashes[columns[min(1, length - 1)]]
                 bucket = (mix(pair) % U64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                rows = pa.RecordBatch.from_arrays([
-                    langs.dictionary.take(pa.array(kind[order])), *(known.take(pa.array(c[order])) for c in columns), pa.array(n[order])], names)
+                texts = [langs.dictionary.take(pa.array(kind[order])), *(known.take(pa.array(c[order])) for c in columns)]
                 found, starts = np.unique(bucket[order], return_index=True)
-                blocks = []
-                for start, end in zip(starts, [*starts[1:], len(order)]):
-                    sink = pa.BufferOutputStream()
-                    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                        out.write_batch(rows.slice(start, end - start))
-                    blocks.append(sink.getvalue().to_pybytes())
+                blocks = [block([t.slice(a, b - a) for t in texts], n[order[a:b]]) for a, b in zip(starts, [*starts[1:], len(order)])]
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(blocks, pa.binary())], ["bucket", "block"])
 
     def added_up(blocks):
-        rows = pa.Table.from_batches([b for block in blocks for b in pa.ipc.open_stream(block)]).combine_chunks()
-        texts = pa.concat_arrays([c.chunk(0) for c in rows.columns[:-1]]).dictionary_encode()
-        codes = texts.indices.to_numpy().astype(np.int64).reshape(length + 1, -1) + 1
-        known = pa.concat_arrays([pa.array([""]), texts.dictionary])
-        empty = pa.compute.index(texts.dictionary, "").as_py()
-        codes[codes == empty + 1] = 0
-        kind, columns, n = without_rare_ends(codes[0], list(codes[1:]), rows["n"].to_numpy(), len(known), least)
+        batches = [pa.ipc.open_stream(b).read_next_batch() for b in blocks]
+        texts = pa.chunked_array([b["text"] for b in batches]).unify_dictionaries()
+        codes = np.concatenate([c.indices.to_numpy().reshape(length + 1, -1) for c in texts.chunks], axis=1).astype(np.int64) + 1
+        n = np.concatenate([b["n"].slice(0, len(b) // (length + 1)).to_numpy() for b in batches])
+        known = pa.concat_arrays([pa.array([""]), texts.chunk(0).dictionary])
+        codes[codes == pa.compute.index(texts.chunk(0).dictionary, "").as_py() + 1] = 0
+        kind, columns, n = without_rare_ends(codes[0], list(codes[1:]), n, len(known), least)
         return pa.RecordBatch.from_arrays([*(known.take(pa.array(c)) for c in (kind, *columns)), pa.array(n)], names)
 
     def meet(batches):
