@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from talkreach.llm.storage import documents, written
 
 WORD, SPACE = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]+"
-RANGE_DOCS = 50_000  # about so many documents of a source lie in one range of its order
+RANGE_DOCS = 5_000  # about so many documents of a source lie in one range of its order
 
 
 def filled(sources: DataFrame, total: float, epochs: float = 3.0) -> DataFrame:
