@@ -18,7 +18,8 @@ of classes, which are verified on the whole sets. In a first turn only pairs
 with the most connected class of each key are tried: most groups hang together
 after that. Where a key still has classes in different components, the second
 turn compares all of its sets at once, so no link between components is left
-untested, and no table of all pairs is made.
+untested. Long sets pass through such a comparison in parts, and it reports a
+spanning forest of its links, so no table of all pairs is made.
 """
 
 import numpy as np
@@ -26,15 +27,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talkreach.llm.forest import forest
 from talkreach.llm.storage import documents, written
 from talkreach.llm.text import (
     U64, WHITE_SPACE, byte_values, mix, row_slices, shingle_hashes, text_buffer, word_hashes,
 )
 from talkreach.operators.components import connected_components
 
+ALL_IDS = 1 << 52
 ID_BITS = U64(12)  # a shingle's id is the upper 52 bits of its hash; the lower bits hold its row meanwhile
 GROUP_SETS = 1024  # of one key, so many sets are compared at once
-WHOLE_SETS = 512  # sets with more shingles are first compared by a part of them
+PART_SHINGLES = 512  # sets with more shingles are compared in parts of about this size
 NEIGHBOURHOODS = 16  # of so many segments, one also indexes its one-deletion neighbourhood
 
 
@@ -146,13 +149,15 @@ def _segment_index(docs: DataFrame, size: int, threshold: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key long, entry long")
 
 
-def _runs(batches, columns: int):
-    """Sorted batches as arrays that never cut a run of equal first values."""
+def _runs(batches, columns: int, keys: int = 1):
+    """Sorted batches as arrays that never cut a run of equal values in the first ``keys`` columns."""
     held = None
     for batch in batches:
         new = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(columns)]
         held = new if held is None else [np.concatenate(x) for x in zip(held, new)]
-        cut = np.searchsorted(held[0], held[0][-1]) if len(held[0]) else 0
+        cut = 0
+        for column in held[:keys] if len(held[0]) else ():
+            cut += np.searchsorted(column[cut:], column[-1])
         if cut:
             yield [x[:cut] for x in held]
             held = [x[cut:] for x in held]
@@ -215,51 +220,53 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFra
     return both.select("a", "b", "ids_a", "ids_b").mapInArrow(run, "a long, b long")
 
 
-def first_shingles(sizes):
-    """Sets of these sizes are cut to the ids below this bound: all ids, or half, a quarter, ... of them."""
-    halvings = np.maximum(0, np.ceil(np.log2(np.maximum(sizes, 1) / WHOLE_SETS))).astype(int)
-    return (1 << 52) >> halvings
+def set_parts(ids: np.ndarray):
+    """(start, ids) for equal ranges of all possible ids, as many as leave about ``PART_SHINGLES`` in each."""
+    ranges = 1 << max(0, int(np.ceil(np.log2(max(1, len(ids)) / PART_SHINGLES))))
+    starts = np.arange(ranges, dtype=np.int64) * (ALL_IDS // ranges)
+    return zip(starts.tolist(), np.split(ids, np.searchsorted(ids, starts[1:].astype(U64))))
 
 
-def links_within(sets: list[np.ndarray], whole: np.ndarray, part: np.ndarray, threshold: int):
-    """Pairs of sets of different parts, and whether they are known to be similar.
+class Comparison:
+    """The shingles that sets share, counted for all pairs of them part by part.
 
-    ``sets`` are cut by ``first_shingles`` and ``whole`` has their full sizes. Uncut
-    sets give links, as few as join their parts. Cut ones give the pairs that
-    don't already differ too much in what is there.
-
-    Shared shingles of all pairs are counted at once, as a product of the matrix
-    of sets and shingles with itself; shingles of one set alone don't matter.
+    The first part of every set comes first, the others in ascending order; what
+    has been counted is forgotten.
     """
-    bound = int(first_shingles(whole).min())
-    sets = [s[:np.searchsorted(s, U64(bound))] for s in sets]
-    sizes = np.array([len(s) for s in sets])
-    ids = np.concatenate(sets)
-    row = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(ids, kind="stable")
-    ids, row = ids[order], row[order]
-    opens = np.concatenate([[True], ids[1:] != ids[:-1]])
-    column = np.cumsum(opens) - 1
-    common = np.bincount(column)[column] > 1
-    row, column = row[common], column[common]
-    column = np.unique(column, return_inverse=True)[1]
-    shared = np.zeros((len(sets), len(sets)), np.float32)
-    for k in range(0, int(column.max()) + 1 if len(column) else 0, 4096):
-        a, b = np.searchsorted(column, [k, k + 4096])
-        some = np.zeros((len(sets), min(4096, int(column.max()) + 1 - k)), np.float32)
-        some[row[a:b], column[a:b] - k] = 1
-        shared += some @ some.T
-    sure = bound == 1 << 52
-    if sure:
-        near = (100 + threshold) * shared >= threshold * (sizes[:, None] + sizes)
-    else:
-        near = sizes[:, None] + sizes - 2 * shared <= most_different(whole[:, None], whole, threshold)
-    left, right = np.nonzero(near & (part[:, None] < part))
-    if not sure:
-        return left, right, sure
-    number = np.unique(part, return_inverse=True)[1]
-    once = np.unique(number[left] * len(sets) + number[right], return_index=True)[1]
-    return left[once], right[once], sure
+
+    def __init__(self, names: np.ndarray, parts: np.ndarray, sizes: np.ndarray, ids: list):
+        order = np.argsort(names)
+        self.names, self.parts, self.sizes = names[order], parts[order], sizes[order]
+        self.ids = [np.frombuffer(ids[k], U64) for k in order]
+        self.shared = np.zeros((len(order), len(order)), np.int64)
+
+    def add(self, names: np.ndarray, ids: list):
+        for k, more in zip(np.searchsorted(self.names, names), ids):
+            self.ids[k] = np.concatenate([self.ids[k], np.frombuffer(more, U64)])
+
+    def count(self, bound: int):
+        """Counts shared ids below ``bound``, as a product of the matrix of sets and ids with itself."""
+        ends = [np.searchsorted(x, U64(bound)) for x in self.ids]
+        ids = np.concatenate([x[:end] for x, end in zip(self.ids, ends)])
+        row = np.repeat(np.arange(len(ends)), ends)
+        self.ids = [x[end:] for x, end in zip(self.ids, ends)]
+        column, n = np.unique(ids, return_inverse=True, return_counts=True)[1:]
+        common = n[column] > 1  # shingles of one set alone don't matter
+        row, column = row[common], column[common]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], np.unique(column[order], return_inverse=True)[1]
+        for k in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            a, b = np.searchsorted(column, [k, k + 4096])
+            some = np.zeros((len(ends), int(column[b - 1]) + 1 - k), np.float32)
+            some[row[a:b], column[a:b] - k] = 1
+            self.shared += (some @ some.T).astype(np.int64)
+
+    def links(self, threshold: int):
+        """Links (node, root) that join what the similar sets of different parts join."""
+        self.count(ALL_IDS)
+        near = (100 + threshold) * self.shared >= threshold * (self.sizes[:, None] + self.sizes)
+        left, right = np.nonzero(near & (self.parts[:, None] < self.parts))
+        return forest(self.names[left], self.names[right])
 
 
 def _links_of_open_keys(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
@@ -279,26 +286,30 @@ def _links_of_open_keys(members: DataFrame, sets: DataFrame, threshold: int) ->
 
     def cut(batches):
         for batch in batches:
-            ids = [np.frombuffer(x.as_buffer(), U64) for x in batch.column(1)]
-            sizes = np.array([len(x) for x in ids], np.int64)
-            some = [x[:np.searchsorted(x, U64(b))].tobytes() for x, b in zip(ids, first_shingles(sizes).tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(some, pa.binary())], ["name", "whole", "ids"])
+            rows = []
+            for name, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = np.frombuffer(ids.as_buffer(), U64)
+                rows += [(name, len(ids), start, part.tobytes()) for start, part in set_parts(ids)]
+            if rows:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["name", "whole", "start", "ids"])
 
     def run(batches):
-        for cell, name, part, whole, ids in _runs(batches, 5):
-            cuts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
+        cell, held = None, None
+        for own, start, name, part, whole, ids in _runs(batches, 6, 2):
+            cuts = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (start[1:] != start[:-1]), [True]]))
             for a, b in zip(cuts[:-1], cuts[1:]):
-                left, right, sure = links_within([np.frombuffer(x, U64) for x in ids[a:b]], whole[a:b], part[a:b], threshold)
-                if len(left):
-                    x, y = name[a:b][left], name[a:b][right]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(np.full(len(x), sure))], ["a", "b", "sure"])
+                if own[a] == cell:
+                    held.count(int(start[a]))
+                    held.add(name[a:b], ids[a:b])
+                    continue
+                if held:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, held.links(threshold))), ["a", "b"])
+                cell, held = own[a], Comparison(name[a:b], part[a:b], whole[a:b], ids[a:b])
+        if held:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, held.links(threshold))), ["a", "b"])
 
-    placed = cells.join(sets.mapInArrow(cut, "name long, whole long, ids binary"), "name").select("cell", "name", "part", "whole", "ids")
-    found = placed.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long, sure boolean")
-    found = written(found, "close-pairs")
-    open_pairs = found.where("not sure").select("a", "b").distinct()
-    return found.where("sure").select("a", "b").unionByName(_similar_pairs(open_pairs, sets, threshold))
+    placed = cells.join(sets.mapInArrow(cut, "name long, whole long, start long, ids binary"), "name").select("cell", "start", "name", "part", "whole", "ids")
+    return placed.repartition("cell").sortWithinPartitions("cell", "start").mapInArrow(run, "a long, b long").where("a != b")
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: int = 80) -> DataFrame:
@@ -341,7 +352,12 @@ def run_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 5, threshold: int = 80) -> DataFrame:
-    """``docs`` with only the smallest doc_id of every group of similar documents, once."""
+    """``docs`` with only the smallest doc_id of every group of similar documents, once.
+
+    Null and empty texts are like nothing and stay. Rows that share a doc_id and a
+    text count once. Rows without a doc_id have nothing to choose by and stay.
+    """
     groups = similar_documents(docs, shingle_words, threshold)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_doc")).distinct()
-    return docs.join(kept, docs["doc_id"] == F.col("_doc"), "left_semi").dropDuplicates(["doc_id"])
+    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
+    once = docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(docs.where("doc_id is null"))
