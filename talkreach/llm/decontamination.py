@@ -149,8 +149,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) -> DataFrame:
     """``docs`` without the documents that hold a passage of the benchmark."""
-    tainted = benchmark_overlaps(docs, benchmark, min_words).select(F.col("doc_id").alias("_doc")).distinct()
-    return docs.join(tainted, docs["doc_id"] == F.col("_doc"), "left_anti")
+    tainted = benchmark_overlaps(docs, benchmark, min_words).select("doc_id").distinct()
+    return docs.join(tainted, docs["doc_id"] == tainted["doc_id"], "left_anti")
 
 
 def run_benchmark_overlaps(spark: SparkSession, tables: str) -> DataFrame:

@@ -34,10 +34,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.values = byte_values(WHITE_SPACE)
         if self._ids(["Ab"]) != self._ids(["ab"]):
@@ -148,7 +146,14 @@ class WordEncoder:
         return out, filled
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def encoder(path: str) -> WordEncoder:
-    """The encoder of this worker process; its table serves all its tasks."""
-    return WordEncoder(path)
+    """An encoder for one task. Its table goes with it, as later tasks of a worker need the memory."""
+    return WordEncoder(_tokenizer(path))

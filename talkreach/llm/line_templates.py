@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 
 from talkreach.llm.storage import documents, written
 from talkreach.llm.text import (
-    U64, WHITE_SPACE, byte_values, mix, row_slices, stretch_hashes, text_buffer, word_hashes,
+    U64, WHITE_SPACE, byte_values, free_name, mix, row_slices, stretch_hashes, text_buffer, word_hashes,
 )
 
 LEADING_TOKENS = 3
 QUARTERS = 4
 WORDS_A_NUMBER = 2
-DROPPED = "_dropped_lines"
 
 
 def line_templates(data, offsets, values, min_tokens: int, min_variable_tokens: int):
@@ -97,9 +96,8 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 3, min_variable_toke
     do not make a line recur. An existing dropped_lines column is replaced.
     """
     docs = docs.drop("dropped_lines")
-    found = recurring_lines(docs, min_tokens, min_variable_tokens).select(
-        F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), F.col("lines").alias(DROPPED))
-    joined = docs.join(found, (docs["doc_id"] == F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_version")), "left")
+    found = recurring_lines(docs, min_tokens, min_variable_tokens)
+    joined = docs.join(found, (docs["doc_id"] == found["doc_id"]) & (F.xxhash64(docs["text"]) == found["version"]), "left")
     names = [*docs.columns, "dropped_lines"]
     place = names.index("text")
 
@@ -116,7 +114,7 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 3, min_variable_toke
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], names=names)
 
     schema = docs.select("*", F.lit(0).cast("long").alias("dropped_lines")).schema
-    return joined.select(*[docs[c] for c in docs.columns], DROPPED).mapInArrow(run, schema)
+    return joined.select(*[docs[c] for c in docs.columns], found["lines"].alias(free_name(docs, "lines"))).mapInArrow(run, schema)
 
 
 def run_drop_recurring_lines(spark: SparkSession, tables: str) -> DataFrame:

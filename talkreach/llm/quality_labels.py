@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from talkreach.llm.storage import documents, table
 from talkreach.llm.text import (
-    U64, WHITE_SPACE, byte_values, row_slices, shingle_hashes, text_buffer, with_measure, word_hashes,
+    U64, WHITE_SPACE, byte_values, free_name, row_slices, shingle_hashes, text_buffer, with_measure, word_hashes,
 )
 from talkreach.llm.toxicity import toxic_words, with_toxicity
 
@@ -127,6 +127,7 @@ def label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 200):
 
 def linear_scorer(features: np.ndarray, labels: np.ndarray, rounds: int = 400):
     """Weights and bias of a logistic regression on soft labels, both classes weighing the same."""
+    labels = labels.astype(np.float32)  # as wide as the features, which would be converted in every round
     mean, spread = features.mean(axis=0), features.std(axis=0) + 1e-4
     x = (features - mean) / spread
     weight = labels / max(labels.sum(), 1e-9) + (1 - labels) / max((1 - labels).sum(), 1e-9)
@@ -201,7 +202,8 @@ def quality_scores(docs: DataFrame, training_rows: int = 6000, threshold: float
 
 def good_documents(docs: DataFrame, training_rows: int = 6000, threshold: float = 0.5) -> DataFrame:
     """``docs`` without those that score below ``threshold``."""
-    return with_quality(docs, "_quality", training_rows).where(F.col("_quality") >= threshold).drop("_quality")
+    name = free_name(docs, "quality")
+    return with_quality(docs, name, training_rows).where(F.col(name) >= threshold).drop(name)
 
 
 def run_quality_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
@@ -73,6 +73,14 @@ def row_slices(offsets: np.ndarray, limit: int = SLICE_BYTES, rows: int = 4096):
         first = last
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has a column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_measure(docs: DataFrame, name: str, measure) -> DataFrame:
     """``docs`` with a column of what ``measure(data, offsets)`` finds for each text, a number."""
     place, names = docs.columns.index("text"), [*docs.columns, name]
@@ -82,6 +90,7 @@ def with_measure(docs: DataFrame, name: str, measure) -> DataFrame:
             data, offsets = text_buffer(batch.column(place))
             found = [measure(data, offsets[a:b + 1]) for a, b in row_slices(offsets)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.empty(0), *found]))], names=names)
+        pa.default_memory_pool().release_unused()  # the next task of this worker may need it elsewhere
 
     return docs.mapInArrow(run, docs.select("*", F.lit(0.0).alias(name)).schema)
 

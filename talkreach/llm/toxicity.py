@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkreach.llm.text import ASCII_NON_WORD, U64, byte_values, row_slices, text_buffer, with_measure, word_hashes
+from talkreach.llm.text import ASCII_NON_WORD, U64, byte_values, free_name, row_slices, text_buffer, with_measure, word_hashes
 
 CLASS_ROWS = 5000
 CAUTION = 5
@@ -102,4 +102,5 @@ def with_toxicity(docs: DataFrame, words: ToxicWords, name: str = "toxic") -> Da
 
 def without_toxic(docs: DataFrame, words: ToxicWords) -> DataFrame:
     """``docs`` without the toxic ones."""
-    return with_toxicity(docs, words, "_toxic").where("not _toxic").drop("_toxic")
+    name = free_name(docs, "toxic")
+    return with_toxicity(docs, words, name).where(~F.col(name)).drop(name)

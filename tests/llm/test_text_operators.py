@@ -198,3 +198,16 @@ def test_held_out_toxic_documents(spark):
     judged = with_toxicity(docs, learned).join(labels.where("doc_id % 4 = 1").withColumnRenamed("toxic", "known"), "doc_id")
     n = {(r.known, r.toxic): r["count"] for r in judged.groupBy("known", "toxic").count().collect()}
     assert n[1, True] >= 0.85 * (n[1, True] + n[1, False]) and n.get((0, True), 0) <= 0.01 * n[0, False]
+
+
+def test_filters_keep_columns_of_any_name_and_rows_without_an_id(spark, docs_of, words):
+    texts = [words(60), words(60), words(60)]
+    docs = docs_of([*texts, texts[0]]).select("doc_id", "text", *(F.lit(k).alias(c) for k, c in enumerate(
+        ("_doc", "_toxic", "_quality", "quality", "toxic", "_version", "version", "lines", "_dropped"))))
+    docs = docs.unionByName(docs.where("doc_id < 2").withColumn("doc_id", F.lit(None).cast("long")))
+    benchmark = spark.createDataFrame([(1, texts[1])], "item_id long, text string")
+    learned = toxic_words(docs, spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, toxic int"))
+    for found, n in ((good_documents(docs), 6), (without_toxic(docs, learned), None), (without_benchmark(docs, benchmark), 5),
+                     (drop_recurring_lines(docs).drop("dropped_lines"), 6), (one_of_each_group(docs), 5)):
+        assert found.columns == docs.columns and (n is None or found.count() == n)
+        assert {tuple(r)[2:] for r in found.collect()} <= {tuple(range(9))}
