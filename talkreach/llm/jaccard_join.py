@@ -17,8 +17,8 @@ Equal sets are one class from the start. Keys that meet give candidate pairs
 of classes, which are verified on the whole sets. In a first turn only pairs
 with the most connected class of each key are tried: most groups hang together
 after that. Where a key still has classes in different components, the second
-turn compares all of its sets at once, so no link between components is left
-untested. Long sets pass through such a comparison in parts, and it reports a
+turn compares all of its sets at once, together with those of other keys around
+the same class, so no link between components is left untested. Long sets pass through such a comparison in parts, and it reports a
 spanning forest of its links, so no table of all pairs is made.
 """
 
@@ -272,17 +272,20 @@ class Comparison:
 def _links_of_open_keys(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """Links between classes that share a key and are still in different components.
 
-    The sets of a key are compared in one task if they are few. More are dealt to
-    blocks, and every two blocks meet in a task of their own.
+    A class shares most of its keys with the same others, so all keys with one hub
+    are compared at once, and a set is sent once for a hub instead of once for a key.
+    The sets of a hub meet in one task if they are few. More are dealt to blocks,
+    and every two blocks meet in a task of their own.
     """
-    groups = members.groupBy("key").agg(
-        F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64("name")).alias("same")).where("low != high and n > 2")
-    # Keys with the same classes need one comparison, not one each.
-    groups = groups.groupBy("same", "n").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / GROUP_SETS).alias("blocks"))
+    still_open = members.groupBy("key").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("n")).where("low != high and n > 2")
+    members = members.join(still_open.select("key"), "key").select("hub", "name", "part").distinct()
+    groups = members.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("name")).alias("same"))
+    # Hubs with the same classes need one comparison, not one each.
+    groups = groups.groupBy("same", "n").agg(F.min("hub").alias("hub")).select("hub", F.ceil(F.col("n") / GROUP_SETS).alias("blocks"))
     own = F.pmod(F.xxhash64("name"), F.col("blocks"))
-    cells = members.join(groups, "key").select("key", "name", "part", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-    cells = cells.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "name", "part")
+    cells = members.join(groups, "hub").select("hub", "name", "part", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    cells = cells.select(F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "name", "part")
 
     def cut(batches):
         for batch in batches:
@@ -329,13 +332,14 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: int =
     sets_of = written(_live_sets(shared, classes, docs, shingle_words), "live-sets")
     weight = shared.groupBy("name").agg(F.sum("others").alias("weight"))
     hub = shared.join(weight, "name").groupBy("key").agg(F.max(F.struct("weight", "name"))["name"].alias("hub"))
-    spokes = shared.join(hub, "key").where("name != hub")
+    shared = written(shared.join(hub, "key").select("key", "name", "hub"), "hubs")
+    spokes = shared.where("name != hub")
     first = spokes.select(F.least("name", "hub").alias("a"), F.greatest("name", "hub").alias("b")).distinct()
     links = written(_similar_pairs(first, sets_of, threshold), "links")
     parts = connected_components(links)
 
     members = shared.join(parts.withColumnRenamed("node", "name"), "name", "left").select(
-        "key", "name", F.coalesce("component", "name").alias("part"))
+        "key", "hub", "name", F.coalesce("component", "name").alias("part"))
     more = written(_links_of_open_keys(members, sets_of, threshold), "more-links")
     if not more.isEmpty():
         parts = connected_components(links.unionByName(more))
