@@ -86,7 +86,7 @@ class Languages:
         starts = np.flatnonzero(opens)
         each = np.add.reduceat(self.logs[buckets], starts, axis=0)
         each -= each.max(axis=1, keepdims=True)
-        chance, owner = np.exp(each), row[starts]
+        chance, owner = np.maximum(np.exp(each), 1e-30), row[starts]  # no word is impossible in a language
         some, first = np.unique(owner, return_index=True)
         counts = np.diff(np.append(first, len(owner)))
         nth = np.repeat(np.arange(len(some)), counts)
@@ -101,7 +101,7 @@ class Languages:
         full = fitted(np.full((len(some), size), 1 / size, np.float32), ROUNDS)
         order = np.argsort(-full, axis=1, kind="stable")
         best, chosen = np.full(len(some), -np.inf), np.zeros_like(full)
-        for k in range(1, min(size, 4) + 1):
+        for k in range(1, size + 1):
             inside = np.zeros(full.shape, bool)
             np.put_along_axis(inside, order[:, :k], True, axis=1)
             share = np.where(inside, full + 1e-6, 0)

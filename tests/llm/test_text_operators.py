@@ -211,3 +211,12 @@ def test_filters_keep_columns_of_any_name_and_rows_without_an_id(spark, docs_of,
                      (drop_recurring_lines(docs).drop("dropped_lines"), 6), (one_of_each_group(docs), 5)):
         assert found.columns == docs.columns and (n is None or found.count() == n)
         assert {tuple(r)[2:] for r in found.collect()} <= {tuple(range(9))}
+
+
+def test_texts_in_more_than_four_languages(docs_of):
+    """Six made-up languages, each with letters of its own; one text has equal parts of five."""
+    spoken = [" ".join(a + b + c for a in letters for b in letters for c in letters)
+              for letters in ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"]]
+    training = docs_of(spoken).withColumn("lang", F.concat(F.lit("l"), "doc_id"))
+    row, = document_languages(docs_of([" ".join(spoken[:5])]), training).collect()
+    assert sorted(x["lang"] for x in row["languages"]) == ["l0", "l1", "l2", "l3", "l4"]
