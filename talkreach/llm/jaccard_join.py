@@ -11,7 +11,9 @@ likely to share with strangers, which falls quickly with the segment's size;
 only as many segments as the pair's own H demands are asked for, largest
 first. For a share of the segments the sets with one shingle left out are
 indexed too. Asking for such a segment also finds partners that differ there
-by one shingle and so counts twice, which lets the costliest look-ups go.
+by one shingle and so counts twice, which lets the costliest look-ups go. Those
+are for empty segments, which strangers share by chance: their number would grow
+with the square of the corpus.
 
 Equal sets are one class from the start. Keys that meet give candidate pairs
 of classes, which are verified on the whole sets. In a first turn only pairs
@@ -38,7 +40,7 @@ ALL_IDS = 1 << 52
 ID_BITS = U64(12)  # a shingle's id is the upper 52 bits of its hash; the lower bits hold its row meanwhile
 GROUP_SETS = 1024  # of one key, so many sets are compared at once
 PART_SHINGLES = 512  # sets with more shingles are compared in parts of about this size
-NEIGHBOURHOODS = 16  # of so many segments, one also indexes its one-deletion neighbourhood
+NEIGHBOURHOODS = 8  # of so many segments at most, one also indexes its one-deletion neighbourhood
 
 
 def size_bands(threshold: int) -> np.ndarray:
@@ -96,13 +98,16 @@ def segment_keys(ids, rows, sizes, names, threshold: int, bands: np.ndarray):
         order = np.lexsort((-count, holder))
         asked = np.zeros(len(holder), bool)
         asked[order] = nth < need[holder]
-        near = (nth % NEIGHBOURHOODS == 0) & (segments[holder] > 1)
+        apart = np.clip(segments // 4, 1, NEIGHBOURHOODS)  # small sets need some, too
+        near = (nth % apart[holder] == 0) & (segments[holder] > 1)
         costly, able = asked & (count <= 1), asked & near & (count >= 3)
         swaps = np.minimum(np.bincount(holder[costly], minlength=len(sizes)), np.bincount(holder[able], minlength=len(sizes)))
         rank = np.zeros(len(holder), np.int64)
         for chosen in (costly, able):
-            held = holder[chosen]
-            rank[chosen] = np.arange(len(held)) - np.searchsorted(held, held)
+            picked = np.flatnonzero(chosen)
+            picked = picked[np.lexsort((np.where(costly, count, 0)[picked], holder[picked]))]  # empty segments go first
+            held = holder[picked]
+            rank[picked] = np.arange(len(held)) - np.searchsorted(held, held)
         asked &= ~(costly & (rank < swaps[holder]))
         doubled = able & (rank < swaps[holder])
 
@@ -238,7 +243,7 @@ class Comparison:
         order = np.argsort(names)
         self.names, self.parts, self.sizes = names[order], parts[order], sizes[order]
         self.ids = [np.frombuffer(ids[k], U64) for k in order]
-        self.shared = np.zeros((len(order), len(order)), np.int64)
+        self.shared = np.zeros((len(order), len(order)), np.int32)
 
     def add(self, names: np.ndarray, ids: list):
         for k, more in zip(np.searchsorted(self.names, names), ids):
@@ -255,18 +260,22 @@ class Comparison:
         row, column = row[common], column[common]
         order = np.argsort(column, kind="stable")
         row, column = row[order], np.unique(column[order], return_inverse=True)[1]
-        for k in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-            a, b = np.searchsorted(column, [k, k + 4096])
+        for k in range(0, int(column[-1]) + 1 if len(column) else 0, 1024):
+            a, b = np.searchsorted(column, [k, k + 1024])
             some = np.zeros((len(ends), int(column[b - 1]) + 1 - k), np.float32)
             some[row[a:b], column[a:b] - k] = 1
-            self.shared += (some @ some.T).astype(np.int64)
+            np.add(self.shared, some @ some.T, out=self.shared, casting="unsafe")
 
     def links(self, threshold: int):
         """Links (node, root) that join what the similar sets of different parts join."""
         self.count(ALL_IDS)
-        near = (100 + threshold) * self.shared >= threshold * (self.sizes[:, None] + self.sizes)
-        left, right = np.nonzero(near & (self.parts[:, None] < self.parts))
-        return forest(self.names[left], self.names[right])
+        found = []
+        for k in range(0, len(self.names), 128):  # a matrix of all pairs at once would need much memory
+            own = slice(k, k + 128)
+            near = (100 + threshold) * self.shared[own].astype(np.int64) >= threshold * (self.sizes[own, None] + self.sizes)
+            left, right = np.nonzero(near & (self.parts[own, None] < self.parts))
+            found.append(forest(self.names[left + k], self.names[right]))
+        return forest(*map(np.concatenate, zip(*found)))
 
 
 def _links_of_open_keys(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1

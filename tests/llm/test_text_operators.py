@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from talkreach.llm.decontamination import benchmark_overlaps, without_benchmark
 from talkreach.llm.encoding import tokenizer_file
-from talkreach.llm.jaccard_join import one_of_each_group, similar_documents
+from talkreach.llm.jaccard_join import one_of_each_group, segment_keys, similar_documents, size_bands
 from talkreach.llm.language_mixture import document_languages
 from talkreach.llm.line_templates import drop_recurring_lines
 from talkreach.llm.packing import pack
@@ -55,6 +55,18 @@ def test_similarity_join_equals_all_pairs(docs_of, words, size, threshold):
     assert [got[k] for k in range(len(texts))] == brute_components(texts, size, threshold)
 
 
+@pytest.mark.parametrize("low, high", [(3, 12), (12, 60), (60, 200), (300, 700)])
+def test_sets_with_nothing_in_common_hardly_meet(low, high):
+    rng = np.random.default_rng(1)
+    sizes = rng.integers(low, high, 1500)
+    rows = np.repeat(np.arange(1500), sizes)
+    ids = rng.integers(0, 1 << 52, len(rows)).astype(np.uint64)
+    keys, entries = segment_keys(ids, rows, sizes, np.arange(1500), 80, size_bands(80))
+    key, at, n = np.unique(keys, return_inverse=True, return_counts=True)
+    indexed, asked = (np.bincount(at, weights=entries & bit) > 0 for bit in (1, 2))
+    assert len(np.unique(entries[(indexed & asked & (n > 1))[at]] >> 2)) <= 5
+
+
 def test_one_of_each_group_stays_once(docs_of, words):
     a, b = words(50), words(50)
     docs = docs_of([a, b, a, a + " end", None, None, ""])
