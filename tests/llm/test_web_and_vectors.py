@@ -5,7 +5,7 @@ import hashlib
 import numpy as np
 
 from talkreach.llm.url_reputation import judged_urls
-from talkreach.llm.vector_links import vector_links
+from talkreach.llm.vector_links import search_margin, vector_links
 from talkreach.llm.warc import captures, parse_records, read_records, write_archives
 
 
@@ -69,3 +69,21 @@ def test_vector_links_equal_all_pairs(spark):
     assert np.mean([got[k].component_id == part[k] for k in range(len(data))]) >= 0.98
     assert [(got[5000 + k].n_links, got[5000 + k].component_id) for k in range(6)] == [(0, 5000 + k) for k in range(6)]
     assert (got[5006].n_links, got[5007].component_id, got[5007].kept) == (1, 5006, False)
+
+
+def test_vectors_in_many_cells_keep_their_links_and_search_few_cells(spark):
+    rng = np.random.default_rng(6)
+    data = np.repeat(rng.normal(size=(500, 32)), 6, axis=0) + rng.normal(size=(3000, 32)) * 0.2
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(data)], "vec_id long, embedding array<double>")
+    near = unit @ unit.T >= 0.9
+    np.fill_diagonal(near, False)
+    got = {r.vec_id: r.n_links for r in vector_links(table, shard_rows=200).collect()}
+    found = np.array([got[k] for k in range(3000)])
+    assert (found <= near.sum(axis=1)).all() and found.sum() >= 0.97 * near.sum()
+
+    classes = spark.createDataFrame([(k, bytearray(v.tobytes())) for k, v in enumerate(unit)], "name long, unit binary")
+    pivots = unit[5::100]
+    margin = search_margin(classes, np.arange(0, 3000, 3), unit[::3], pivots, 0.9, 0.998)
+    cosines = unit @ pivots.T
+    assert (cosines >= cosines.max(axis=1, keepdims=True) - margin).sum(axis=1).mean() < len(pivots) / 2
